@@ -12,9 +12,11 @@ from flowlake.sources import fs
 
 # CSV dialect shared by every CSV writer and reader here: a header, comma
 # separator, double quotes, quotes inside a field doubled, and fields that
-# may span lines; timestamps keep their microseconds.
+# may span lines; timestamps keep their microseconds.  Leading and trailing
+# white space is kept (Spark's CSV writer trims it by default).
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,6 +33,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return parquet_scan(spark, table_path(tables_dir, name))
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A one-file table of a tables folder read as a stream (new files only on restart)."""
+    schema = read_table(spark, tables_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(tables_dir.rstrip("/"))
+
+
 def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table, so reruns never accumulate rows."""
     writer = df.write.mode("overwrite")
