@@ -445,7 +445,8 @@ def feature_sinks(spark: SparkSession, out_dir: str, jdbc_target: dict | None =
     """Per-batch sinks: the feature topic, the keyed feature table and the console.
 
     ``jdbc_target`` (``url``, ``table``, ``staging``, optional ``properties``,
-    ``column_types``) adds a database upsert of the changed rows.
+    ``column_types``, ``text_key_type``) adds a database upsert of the
+    changed rows.
     """
     topics = ParquetTopics(spark, f"{out_dir}/topics")
     table = VersionedTable(spark, f"{out_dir}/features")
@@ -463,7 +464,8 @@ def feature_sinks(spark: SparkSession, out_dir: str, jdbc_target: dict | None =
         def to_database(batch: DataFrame, batch_id: int) -> None:
             jdbc.jdbc_upsert(spark, batch, jdbc_target["url"], jdbc_target["table"],
                              list(FEATURE_KEYS), jdbc_target["staging"],
-                             jdbc_target.get("properties"), jdbc_target.get("column_types"))
+                             jdbc_target.get("properties"), jdbc_target.get("column_types"),
+                             jdbc_target.get("text_key_type"))
         sinks.append(to_database)
     if show:
         sinks.append(console_sink())
@@ -532,6 +534,14 @@ SELECT athlete_id, name, sex, born, height, weight, country, country_noc, descri
        special_notes, height_num, weight_num FROM prepared
 """
 
+# CSV cannot tell empty text from NULL, so empty text reads back as NULL.
+BIO_CSV_TYPED_READ_SQL = _PREPARED_SQL + """
+SELECT athlete_id, """ + ", ".join(
+    f"nullif({c}, '') AS {c}" for c in ("name", "sex", "born", "height", "weight", "country",
+                                        "country_noc", "description", "special_notes")
+) + """, height_num, weight_num FROM prepared
+"""
+
 BIO_MISSING_PROFILE_SQL = """
 SELECT column_name, missing, total_rows FROM (
   SELECT count(*) AS total_rows,
