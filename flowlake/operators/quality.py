@@ -11,7 +11,7 @@ from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,17 +46,19 @@ def missing_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
     return out
 
 
+def count_distinct_with_null(column: Column | str) -> Column:
+    """Aggregate: exact distinct values, NULL counting as one more value."""
+    c = F.col(f"`{column}`") if isinstance(column, str) else column
+    return F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("long")), F.lit(0))
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """``(column_name, distinct_count)``: exact distinct values, NULL counting as one.
 
     Spark plans the per-column distinct aggregates as one expand-and-aggregate
     job with partial aggregation, so hot values collapse before the shuffle.
     """
-    aggs = []
-    for name in df.columns:
-        c = F.col(f"`{name}`")
-        aggs.append((F.count_distinct(c) + F.max(c.isNull().cast("long"))).alias(name))
-    one = df.agg(*aggs)
+    one = df.agg(*[count_distinct_with_null(name).alias(name) for name in df.columns])
     return one.unpivot([], df.columns, "column_name", "distinct_count").select(
         "column_name", F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"))
 
