@@ -63,13 +63,27 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         "column_name", F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"))
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(column_name, approx_distinct)``: HyperLogLog++ estimate of non-NULL values.
+# Types the HLL sketch hashes directly; other columns are hashed by their text form.
+_SKETCH_NUMBERS = (T.IntegerType, T.LongType)
 
-    One pass with fixed-size sketches per column; ``rsd`` is the relative
-    standard deviation of the estimate.
+
+def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``(column_name, approx_distinct)``: HyperLogLog estimate of non-NULL values.
+
+    One pass with one DataSketches HLL sketch per column (``2**lg_config_k``
+    buckets, about 0.8% relative error at the default, exact for small
+    counts).  A sketch is a compact binary buffer, so partial sketches merge
+    cheaply in the single final task however large the input is.  The sketch
+    skips empty text, so text gets a fixed one-character prefix first and an
+    empty value still counts.
     """
-    one = df.agg(*[F.approx_count_distinct(F.col(f"`{n}`"), rsd).alias(n) for n in df.columns])
+    aggs = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if not isinstance(f.dataType, _SKETCH_NUMBERS):
+            c = F.concat(F.lit("v"), c.cast("string"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f.name))
+    one = df.agg(*aggs)
     return one.unpivot([], df.columns, "column_name", "approx_distinct").select(
         "column_name", F.col("approx_distinct").cast("long"))
 
