@@ -446,7 +446,8 @@ def feature_sinks(spark: SparkSession, out_dir: str, jdbc_target: dict | None =
 
     ``jdbc_target`` (``url``, ``table``, ``staging``, optional ``properties``,
     ``column_types``, ``text_key_type``) adds a database upsert of the
-    changed rows.
+    changed rows.  Feature rows come from an inner join on ``athlete_id``,
+    so that key is never NULL and is matched by plain equality.
     """
     topics = ParquetTopics(spark, f"{out_dir}/topics")
     table = VersionedTable(spark, f"{out_dir}/features")
@@ -465,7 +466,7 @@ def feature_sinks(spark: SparkSession, out_dir: str, jdbc_target: dict | None =
             jdbc.jdbc_upsert(spark, batch, jdbc_target["url"], jdbc_target["table"],
                              list(FEATURE_KEYS), jdbc_target["staging"],
                              jdbc_target.get("properties"), jdbc_target.get("column_types"),
-                             jdbc_target.get("text_key_type"))
+                             jdbc_target.get("text_key_type"), null_free_keys=["athlete_id"])
         sinks.append(to_database)
     if show:
         sinks.append(console_sink())
