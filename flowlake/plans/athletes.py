@@ -402,9 +402,13 @@ def run_athlete_feature_upsert(spark: SparkSession, tables_dir: str, out_dir: st
 # ---------------------------------------------------------------- streaming features
 
 def enrich_stream(results: DataFrame, bio: DataFrame, age: int = FEATURE_AGE) -> DataFrame:
-    """Stream-static join of results to prepared biographies; no state is kept."""
-    prepared = prepare_bios(bio).select("athlete_id", "sex", "height_num", "weight_num",
-                                        F.lit(age).alias("age"))
+    """Stream-static join of results to prepared biographies; no state is kept.
+
+    The biographies are broadcast once their size is proven small, so no
+    micro-batch shuffles them and a busy athlete does not load one task.
+    """
+    prepared = broadcast_if_small(prepare_bios(bio).select(
+        "athlete_id", "sex", "height_num", "weight_num", F.lit(age).alias("age")))
     r = results.select(*MESSAGE_FIELDS)
     return r.join(prepared, "athlete_id", "inner").select(
         *MESSAGE_FIELDS, "sex", "height_num", "weight_num", "age")
@@ -421,15 +425,24 @@ def run_results_stream_enrich(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{out_dir}/enriched")
 
 
-def running_features(decoded: DataFrame, bio: DataFrame, age: int = FEATURE_AGE) -> DataFrame:
+def running_features(decoded: DataFrame, bio: DataFrame, age: int = FEATURE_AGE,
+                     dimension_dir: str | None = None) -> DataFrame:
     """Cumulative features per key over a stream of decoded result rows.
 
     Each result row joins the one-row-per-athlete dimension (stateless);
     the streaming aggregate keeps five sums per key, so the state is a few
     numbers per key and the means are exact whatever the batch boundaries.
     With update output every batch emits the keys it changed.
+
+    With ``dimension_dir`` the dimension is written there once and read
+    back, so micro-batches read a ready table instead of grouping the
+    biographies again.  It is broadcast once its size is proven small.
     """
     dim = prepared_dimension(bio, age)
+    if dimension_dir:
+        parquet_overwrite(dim, dimension_dir)
+        dim = decoded.sparkSession.read.parquet(dimension_dir)
+    dim = broadcast_if_small(dim)
     j = decoded.select("athlete_id", "country_noc", "medal").join(dim, "athlete_id", "inner")
     agg = j.groupBy("athlete_id", "country_noc").agg(
         F.sum(F.when(medal_won(), F.col("bio_rows")).otherwise(F.lit(0))).alias("t_medals"),
@@ -479,7 +492,7 @@ def start_feature_stream(spark: SparkSession, bio: DataFrame, source_dir: str, o
     """Start the feature stream over the result topic under ``source_dir``."""
     topics = ParquetTopics(spark, f"{source_dir}/topics")
     decoded = decode_results(topics.read_stream([RESULTS_TOPIC], max_files_per_trigger))
-    features = running_features(decoded, bio)
+    features = running_features(decoded, bio, dimension_dir=f"{out_dir}/dimension")
     writer = features.writeStream.outputMode("update").foreachBatch(fan_out(sinks))
     return start(writer, f"{out_dir}/checkpoints/features", available_now=available_now,
                  processing_time=processing_time)
