@@ -41,6 +41,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def broadcast_if_bounded(df: DataFrame, bound: DataFrame,
+                         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when ``bound`` has at most ``max_rows`` rows.
+
+    ``bound`` must have at least as many rows as ``df``, as the input of a
+    grouping or filter has.  Checking the input proves the size without
+    computing ``df`` an extra time.
+    """
+    return F.broadcast(df) if has_at_most(bound, max_rows) else df
+
+
 def filter_between(df: DataFrame, column: str, lo, hi) -> DataFrame:
     """Inclusive range; NULL is dropped."""
     return df.where(F.col(column).between(lo, hi))

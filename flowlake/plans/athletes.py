@@ -34,7 +34,7 @@ from flowlake.operators.quality import (
     missing_profile,
     write_with_attrition,
 )
-from flowlake.operators.relational import broadcast_if_small, filter_in
+from flowlake.operators.relational import broadcast_if_bounded, broadcast_if_small, filter_in
 from flowlake.session import new_run_dir, resolve_as_of, use_utc
 from flowlake.sources import jdbc
 from flowlake.sources.files import (
@@ -343,7 +343,7 @@ def athlete_features(results: DataFrame, bio: DataFrame, age: int = FEATURE_AGE)
     """
     per_key = results.groupBy("athlete_id", "country_noc").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(medal_won()).alias("medal_rows"))
-    dim = broadcast_if_small(prepared_dimension(bio, age))
+    dim = broadcast_if_bounded(prepared_dimension(bio, age), bio)
     j = per_key.join(dim, "athlete_id", "inner")
     return j.select(*_feature_columns(
         F.col("medal_rows") * F.col("bio_rows"), F.col("rows") * F.col("bio_rows"),
@@ -407,8 +407,8 @@ def enrich_stream(results: DataFrame, bio: DataFrame, age: int = FEATURE_AGE) ->
     The biographies are broadcast once their size is proven small, so no
     micro-batch shuffles them and a busy athlete does not load one task.
     """
-    prepared = broadcast_if_small(prepare_bios(bio).select(
-        "athlete_id", "sex", "height_num", "weight_num", F.lit(age).alias("age")))
+    prepared = broadcast_if_bounded(prepare_bios(bio).select(
+        "athlete_id", "sex", "height_num", "weight_num", F.lit(age).alias("age")), bio)
     r = results.select(*MESSAGE_FIELDS)
     return r.join(prepared, "athlete_id", "inner").select(
         *MESSAGE_FIELDS, "sex", "height_num", "weight_num", "age")
