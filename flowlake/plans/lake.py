@@ -36,7 +36,12 @@ from flowlake.operators.quality import (
 from flowlake.operators.relational import broadcast_if_small, preview_rows, top_k
 from flowlake.session import resolve_as_of, use_utc
 from flowlake.sources import fs
-from flowlake.sources.files import csv_scan_inferred, parquet_overwrite, parquet_scan
+from flowlake.sources.files import (
+    csv_scan_inferred,
+    csv_scan_typed,
+    parquet_overwrite,
+    parquet_scan,
+)
 
 BIO, RESULTS, GOLD = "athlete_bio", "athlete_event_results", "athlete_gold"
 LAKE_TABLES = (BIO, RESULTS)
@@ -83,14 +88,25 @@ def _write_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing to bronze
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
+def read_landed(spark: SparkSession, path: str,
+                schema: T.StructType | str | None = None) -> DataFrame:
     """A landed CSV with a header and inferred types; empty text becomes NULL.
 
     CSV cannot tell an empty field from a missing one, so both read as NULL.
     Inferred 32-bit integers are widened to 64-bit ids.  The file may hold
     quoted fields with commas, doubled quotes and newlines.
+
+    Inference parses the whole file once before the copy.  A declared
+    ``schema`` (columns in file order) skips that pass, which matters when
+    the landing is large; a field that does not parse as its declared type
+    reads as NULL.
     """
-    df = csv_scan_inferred(spark, path, multiline=True, widen_integers=True)
+    if schema is None:
+        df = csv_scan_inferred(spark, path, multiline=True, widen_integers=True)
+    else:
+        if not fs.exists(spark, path):
+            raise FileNotFoundError(f"landed file is missing: {path}")
+        df = csv_scan_typed(spark, path, schema, multiline=True)
     return df.select(*[
         F.nullif(F.col(f"`{f.name}`"), F.lit("")).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
@@ -99,17 +115,20 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def landing_to_bronze(spark: SparkSession, root: str,
-                      tables: Sequence[str] = LAKE_TABLES) -> DataFrame:
+                      tables: Sequence[str] = LAKE_TABLES,
+                      schemas: Mapping[str, T.StructType | str] | None = None) -> DataFrame:
     """Write each landed CSV as a bronze Parquet table; ``(table_name, rows_written)``.
 
     A missing landed file raises before anything of that table is written.
     The row count is observed during the write itself, so each file is
-    parsed once for inference and once for the copy.
+    parsed once for inference and once for the copy; a table named in
+    ``schemas`` is read with that declared schema and parsed once.
     """
     use_utc(spark)
+    schemas = schemas or {}
     rows = []
     for table in tables:
-        landed = read_landed(spark, landing_path(root, table))
+        landed = read_landed(spark, landing_path(root, table), schemas.get(table))
         counts = write_with_attrition(
             landed, lambda d: d, lambda d, t=table: parquet_overwrite(d, layer_path(root, "bronze", t)))
         rows.append((table, counts.rows_kept))

@@ -137,6 +137,25 @@ def test_bronze_keeps_every_row_and_infers_types(spark, landed):
     assert_same(results, _empty_to_null(RESULTS_ROWS))
 
 
+def test_bronze_with_declared_schema_matches_inferred(spark, landed):
+    lake.landing_to_bronze(spark, landed)
+    inferred = {t: spark.read.parquet(lake.layer_path(landed, "bronze", t)).collect()
+                for t in lake.LAKE_TABLES}
+    counts = lake.landing_to_bronze(
+        spark, landed, schemas={lake.BIO: BIO_SCHEMA, lake.RESULTS: RESULTS_SCHEMA})
+    assert_same(counts, [(lake.BIO, len(BIO_ROWS)), (lake.RESULTS, len(RESULTS_ROWS))])
+    for table, rows in ((lake.BIO, BIO_ROWS), (lake.RESULTS, RESULTS_ROWS)):
+        declared = spark.read.parquet(lake.layer_path(landed, "bronze", table))
+        assert_same(declared, _empty_to_null(rows))
+        assert_same(declared, [tuple(r) for r in inferred[table]])
+
+
+def test_missing_landing_file_fails_with_declared_schema(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        lake.landing_to_bronze(spark, f"{scratch}/nothing-landed",
+                               schemas={lake.BIO: BIO_SCHEMA, lake.RESULTS: RESULTS_SCHEMA})
+
+
 def test_missing_landing_file_fails(spark, scratch):
     with pytest.raises(FileNotFoundError):
         lake.landing_to_bronze(spark, f"{scratch}/nothing-landed")
