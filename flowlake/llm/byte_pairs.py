@@ -30,7 +30,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+"
            r"|[" + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
 #: Folded words that a task keeps at most; beyond, it starts over with none.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:

@@ -118,7 +118,7 @@ def score(text: Column, weights: np.ndarray, features: Callable[[], Features], d
 class WordHashes(dict):
     """64-bit hash by word, worked out when first asked for; starts over when it has grown large."""
 
-    def __init__(self, make: Callable[[str], int], most: int = 500_000):
+    def __init__(self, make: Callable[[str], int], most: int = 100_000):
         super().__init__()
         self.make, self.most = make, most
 

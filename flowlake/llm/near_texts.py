@@ -78,7 +78,7 @@ def sketch(shingles: np.ndarray, bins: int = BINS) -> np.ndarray:
 
 
 #: Sets that a comparing task keeps at most, as pairs of one group name the same sets again.
-RECENT_SETS = 1000
+RECENT_SETS = 300
 
 
 def _word_hashes() -> WordHashes:
