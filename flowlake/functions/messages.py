@@ -47,4 +47,5 @@ def json_decode(value: Column | str, schema: T.StructType | str) -> Column:
     c = F.col(value) if isinstance(value, str) else value
     return F.from_json(c.cast("string"), schema,
                        {"allowNonNumericNumbers": "false",
+                        "allowSingleQuotes": "false",
                         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"})

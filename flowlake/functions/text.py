@@ -70,9 +70,14 @@ def label_missing(column: Column | str, label: str = "No Medal") -> Column:
 def number_text(column: Column) -> Column:
     """A double as its shortest decimal text with at least one fraction digit.
 
-    41 gives ``41.0`` and 19.99 gives ``19.99``.
+    41 gives ``41.0``, 19.99 gives ``19.99`` and 0.0004 gives ``0.0004``.
+    Only values beyond 20 digits before the point or 18 after it keep an exponent.
     """
-    return column.cast("double").cast("string")
+    text = column.cast("double").cast("string")
+    exact = text.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(F.translate(F.format_number(exact, 18), ",", ""), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E") & (exact.cast("double") == column.cast("double")),
+                  plain).otherwise(text)
 
 
 def iso_text(ts: Column) -> Column:

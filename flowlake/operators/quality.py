@@ -110,8 +110,12 @@ def write_with_attrition(source: DataFrame, step: Callable[[DataFrame], DataFram
     """Apply ``step`` to ``source``, write the result, and count both sides.
 
     The counts are gathered by ``observe`` during the single write job, so
-    the input is read once.
+    the input is read once.  An empty table, for which nothing is observed,
+    counts 0 rows.
     """
+    if source.isEmpty():
+        write(step(source))
+        return Attrition(0, 0)
     before, after = Observation("rows_read"), Observation("rows_kept")
     counted_in = source.observe(before, F.count(F.lit(1)).alias("n"))
     counted_out = step(counted_in).observe(after, F.count(F.lit(1)).alias("n"))

@@ -508,7 +508,7 @@ def read_features(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_athlete_feature_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                               page_size: int = PAGE_SIZE, show: bool = False) -> DataFrame:
+                               page_size: int = PAGE_SIZE, show: bool = True) -> DataFrame:
     """Publish the results page by page, stream them into features, return the table."""
     out_dir = out_dir or new_run_dir(spark, "feature-stream")
     publish_pages(spark, load(spark, tables_dir, RESULTS), f"{out_dir}/source", page_size)

@@ -60,12 +60,15 @@ def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFram
     """``(msg_offset, status, sensor_id, event_time, temperature, humidity)``.
 
     ``status`` is ``ok`` for readings and ``bad`` otherwise, with the other
-    fields NULL for bad messages.
+    fields NULL for bad messages.  A payload with text after its object is bad,
+    and ``id`` counts only where the object has no ``sensor_id``.
     """
     j = json_decode("payload", READING_FIELDS)
     parsed = messages.select("msg_offset", *(["payload", "published_at"] if keep_payload else []),
-                             j.alias("j"))
-    sid = F.coalesce(F.col("j.sensor_id"), F.col("j.id"))
+                             j.alias("j"), F.json_object_keys("payload").alias("names"),
+                             F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))).alias("values"))
+    named = F.array_contains("names", "sensor_id")
+    sid = F.when(F.col("values") == 1, F.when(named, F.col("j.sensor_id")).otherwise(F.col("j.id")))
     ts = F.try_to_timestamp(F.col("j.timestamp"), F.lit(EVENT_TIME_PATTERN))
     ok = sid.isNotNull() & ts.isNotNull()
     return parsed.select(
@@ -227,6 +230,8 @@ def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     inference.  ``max_files_per_trigger`` bounds each micro-batch.
     """
     use_utc(spark)
+    if file_glob and fs.is_dir(spark, f"{folder}/{file_glob}"):  # a table of many files
+        folder, file_glob = f"{folder}/{file_glob}", None
     probe = spark.read
     if file_glob:
         probe = probe.option("pathGlobFilter", file_glob)

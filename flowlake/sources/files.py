@@ -35,11 +35,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A one-file table of a tables folder read as a stream (new files only on restart)."""
+    """A table of a tables folder, of one file or many, read as a stream (new files only on restart)."""
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.is_dir(spark, table_path(tables_dir, name)):
+        return reader.parquet(table_path(tables_dir, name))
+    reader = reader.option("pathGlobFilter", f"{name}.parquet")
     return reader.parquet(tables_dir.rstrip("/"))
 
 

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the immediate sub-folders of ``path`` (empty when it is absent)."""
     fs, hpath = _fs_and_path(spark, path)
