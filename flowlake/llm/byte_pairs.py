@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlake.llm.frames import packed
+from flowlake.llm.frames import packed, small_batches
 from flowlake.sources.files import read_table
 
 #: How the vocabulary splits texts.  White space is spelled out as Unicode's
@@ -99,7 +99,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
                     words.clear()
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(ids, pa.binary())], ["doc", "ids"])
 
-    return rows.mapInArrow(encode, schema)
+    return small_batches(rows).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
@@ -114,7 +114,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") ->
         piece = shared.value.__getitem__
         return values.map(lambda v: b"".join(map(piece, np.frombuffer(v, "<u4").tolist())))
 
-    return encoded.withColumn("decoded", decode(ids))
+    return small_batches(encoded).withColumn("decoded", decode(ids))
 
 
 def run_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

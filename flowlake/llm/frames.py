@@ -9,6 +9,17 @@ from flowlake.session import checkpoint_root
 
 #: A derived table may be broadcast when its measured size is below this many bytes.
 BROADCAST_BYTES = 32 * 1024 * 1024
+#: Bytes of rows that Spark hands to a Python task at a time.
+BATCH_BYTES = 4 * 1024 * 1024
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, in a session that hands Python tasks few bytes at a time, however long its texts are.
+
+    Spark reads this setting when the plan runs, so it stays set for the session.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

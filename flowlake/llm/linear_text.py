@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlake.llm.frames import small_batches
+
 #: From a text to its feature slots and their values.
 Features = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
@@ -87,11 +89,11 @@ def train(docs: DataFrame, labels: DataFrame, features: Callable[[], Features],
         y = rows["label"].to_numpy(float)
         if not 0 < y.mean() < 1:
             return pd.DataFrame({"slot": [], "weight": []})
-        w = fit([(s.astype(np.int64), v.astype(float)) for s, v in zip(rows["slots"], rows["amounts"])], y, how)
+        w = fit(list(zip(rows["slots"], rows["amounts"])), y, how)
         kept = np.flatnonzero(w)
         return pd.DataFrame({"slot": kept, "weight": w[kept]})
 
-    found = (sample.mapInPandas(hashed, "key string, label int, slots array<int>, amounts array<float>")
+    found = (small_batches(sample).mapInPandas(hashed, "key string, label int, slots array<int>, amounts array<float>")
              .groupBy().applyInPandas(learn, "slot int, weight double").toPandas())
     weights = np.zeros(how.slots)
     weights[found["slot"].to_numpy(np.int64)] = found["weight"]
@@ -101,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, features: Callable[[], Features],
 def score(text: Column, weights: np.ndarray, features: Callable[[], Features], df: DataFrame) -> Column:
     """Probability of label 1 for each whole text; NULL scores as an empty text."""
     kept = np.flatnonzero(weights)
-    shared = df.sparkSession.sparkContext.broadcast((len(weights), kept, weights[kept]))
+    shared = small_batches(df).sparkSession.sparkContext.broadcast((len(weights), kept, weights[kept]))
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlake.llm.components import components
-from flowlake.llm.frames import broadcast_measured, checkpointed, packed
+from flowlake.llm.frames import broadcast_measured, checkpointed, packed, small_batches
 from flowlake.llm.linear_text import WordHashes
 from flowlake.sources.files import read_table
 
@@ -120,7 +120,7 @@ def sketched(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
                  pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
                 ["key", "n_shingles", "set_id", "bands", "bits"])
 
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(make, schema)
+    return small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(make, schema)
 
 
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 same.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    return with_texts.mapInArrow(compare, "a long, b long")
+    return small_batches(with_texts).mapInArrow(compare, "a long, b long")
 
 
 #: In a first search for links, buckets are walked in slices of about this many sets.

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm.frames import checkpointed, packed
+from flowlake.llm.frames import checkpointed, packed, small_batches
 from flowlake.sources.files import read_table
 
 #: A passage counts as repeated from this many bytes on.
@@ -201,7 +201,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = {n: np.concatenate([p[1][i] for p in parts]) for i, n in enumerate(names)}
             yield pd.DataFrame({"row": np.repeat([p[0] for p in parts], [len(p[1][0]) for p in parts])} | columns)
 
-    long_enough = texts.where(F.octet_length("text") >= length)
+    long_enough = small_batches(texts).where(F.octet_length("text") >= length)
     all_anchors = checkpointed(long_enough.mapInPandas(find, "row long, anchor long, at int, first int, last int"))
     again = all_anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     wanted = checkpointed(all_anchors.join(again, "anchor").groupBy("row").agg(
