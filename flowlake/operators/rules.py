@@ -2,9 +2,9 @@
 
 A rule has inclusive lower and upper bounds on two measures; a sentinel
 (-999) marks an absent bound.  Rule tables are normally tiny and are joined
-by broadcast after their size is checked.  A large rule table is matched
-with an equi-join on measure buckets instead, so no cartesian product is
-ever planned.
+by broadcast after their size is checked.  A larger rule table is matched by
+an equi-join on blocks of the first measure instead, so readings are not
+compared with every rule.
 """
 
 from __future__ import annotations
@@ -20,7 +20,10 @@ from flowlake.operators.relational import has_at_most
 
 ABSENT_BOUND = -999
 # Rule tables up to this many rows are broadcast.
-MAX_BROADCAST_RULES = 100_000
+MAX_BROADCAST_RULES = 1_000
+# Larger tables are matched on the whole-number part of the first measure.  Values beyond
+# this range count as its ends; blocks of 1, 2, 4, ... numbers cover it in this many sizes.
+_LOWEST, _HIGHEST, _BLOCK_SIZES = -(2 ** 31), 2 ** 31 - 1, 32
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ def band_condition(values: dict[str, Column], rules: DataFrame, bands: Sequence[
 
 
 def match_rules(df: DataFrame, rules: DataFrame, bands: Sequence[Band] = SENSOR_BANDS,
-                sentinel: int = ABSENT_BOUND, bucket_width: float = 1.0,
+                sentinel: int = ABSENT_BOUND,
                 max_broadcast_rules: int = MAX_BROADCAST_RULES) -> DataFrame:
     """One row per (input row, matching rule): the input's columns, then the rule's.
 
@@ -67,47 +70,54 @@ def match_rules(df: DataFrame, rules: DataFrame, bands: Sequence[Band] = SENSOR_
         values = {b.value: df[b.value] for b in bands}
         joined = df.join(r, band_condition(values, r, bands, sentinel), "inner")
         return joined.select(*[df[c] for c in df.columns], *[r[c] for c in rule_cols])
-    return _match_rules_bucketed(df, rules, bands, sentinel, bucket_width, rule_cols)
+    return _match_rules_by_block(df, rules, bands, sentinel, rule_cols)
 
 
-def _match_rules_bucketed(df: DataFrame, rules: DataFrame, bands: Sequence[Band],
-                          sentinel: int, width: float, rule_cols: list[str]) -> DataFrame:
-    """Equi-join on buckets of the first measure, then the exact band test.
+def _whole(value: Column) -> Column:
+    """The whole-number part, within the range that blocks cover; NaN counts as the highest."""
+    inside = F.greatest(F.least(value.cast("double"), F.lit(float(_HIGHEST))), F.lit(float(_LOWEST)))
+    return F.when(value.isNotNull(), F.floor(inside))
 
-    Each rule is expanded to the buckets its range covers within the range
-    the data actually spans (an absent bound spans all of it).  Readings with
-    a NULL first measure get a marker bucket that only rules without bounds
-    on that measure carry.  The span is two scalars from one aggregate.
+
+def _block(size: Column, number: Column) -> Column:
+    return F.struct(size.cast("int").alias("size"), number.cast("long").alias("number"))
+
+
+def _match_rules_by_block(df: DataFrame, rules: DataFrame, bands: Sequence[Band],
+                          sentinel: int, rule_cols: list[str]) -> DataFrame:
+    """Equi-join on blocks of the first measure, then the exact band test.
+
+    A rule's range is cut into the fewest aligned blocks of 1, 2, 4, ... whole
+    numbers, at most two of each size, also when a bound is absent.  A reading
+    lies in one block of each size, so it meets a rule once at most.  Nothing
+    is asked of the data beforehand, which lets streams use it too.  Readings
+    without the measure have a block of their own, for rules without bounds on it.
     """
     lead = bands[0]
-    bucket = F.floor(F.col(lead.value) / F.lit(width)).cast("long")
-    lo, hi = df.agg(F.min(bucket), F.max(bucket)).first()
-    null_bucket = F.lit(_NULL_BUCKET).cast("long")
     lower, upper = F.col(lead.lower), F.col(lead.upper)
+    sizes = F.sequence(F.lit(0), F.lit(_BLOCK_SIZES - 1))
+    start = F.when(lower == sentinel, _LOWEST).otherwise(_whole(lower)).cast("long")
+    end = F.when(upper == sentinel, _HIGHEST).otherwise(_whole(upper)).cast("long") + 1
+
+    def cut(k: Column) -> Column:
+        width = F.pow(F.lit(2.0), k)
+        first, last = F.ceil(start / width), F.floor(end / width)
+        return F.filter(F.array(
+            F.when((first < last) & (F.pmod(first, F.lit(2)) == 1), _block(k, first)),
+            F.when((first < last) & (F.pmod(last, F.lit(2)) == 1), _block(k, last - 1))), lambda b: b.isNotNull())
+
+    no_value = F.array(_block(F.lit(-1), F.lit(0)))
+    ranges = F.flatten(F.transform(sizes, cut))
     unbounded = (lower == sentinel) & (upper == sentinel)
-    if lo is None:
-        covered = F.array().cast("array<long>")
-    else:
-        lo_b = F.when(lower == sentinel, F.lit(lo)).otherwise(
-            F.greatest(F.lit(lo), F.floor(lower / F.lit(width)).cast("long")))
-        hi_b = F.when(upper == sentinel, F.lit(hi)).otherwise(
-            F.least(F.lit(hi), F.floor(upper / F.lit(width)).cast("long")))
-        covered = F.when(lo_b <= hi_b, F.sequence(lo_b.cast("long"), hi_b.cast("long"))
-                         ).otherwise(F.array().cast("array<long>"))
-    expanded = rules.withColumn("__bucket", F.explode(F.concat(
-        covered, F.when(unbounded, F.array(null_bucket)).otherwise(F.array().cast("array<long>")))))
-    keyed = df.withColumn("__bucket", F.coalesce(bucket, null_bucket))
-    r = expanded.alias("r")
+    r = rules.withColumn("__block", F.explode(F.when(unbounded, F.concat(ranges, no_value)).otherwise(ranges))).alias("r")
+    value = _whole(F.col(lead.value))
+    own = F.transform(sizes, lambda k: _block(k, F.floor(value / F.pow(F.lit(2.0), k))))
+    keyed = df.withColumn("__block", F.explode(F.when(value.isNull(), no_value).otherwise(own)))
     values = {b.value: keyed[b.value] for b in bands}
-    cond = (keyed["__bucket"] == r["__bucket"]) & band_condition(values, r, bands, sentinel)
-    joined = keyed.join(r, cond, "inner")
+    joined = keyed.join(r, (keyed["__block"] == r["__block"]) & band_condition(values, r, bands, sentinel), "inner")
     return joined.select(*[keyed[c] for c in df.columns], *[r[c] for c in rule_cols])
 
 
-# Bucket of readings whose first measure is NULL; no real bucket reaches it.
-_NULL_BUCKET = -(2 ** 63)
-
-
 @dataclass(frozen=True)
 class Threshold:
     """An alert band on one measure: values outside ``[low, high]`` raise an alert."""
