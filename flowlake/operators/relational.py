@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 from flowlake.functions.numbers import round_half_up
 
-# Largest dimension, in rows, that the jobs broadcast after checking its size.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,26 +29,6 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    A larger side is returned unmarked, so Spark falls back to a shuffle
-    join (with adaptive execution still free to broadcast at run time).
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def broadcast_if_bounded(df: DataFrame, bound: DataFrame,
-                         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when ``bound`` has at most ``max_rows`` rows.
-
-    ``bound`` must have at least as many rows as ``df``, as the input of a
-    grouping or filter has.  Checking the input proves the size without
-    computing ``df`` an extra time.
-    """
-    return F.broadcast(df) if has_at_most(bound, max_rows) else df
-
-
 def filter_between(df: DataFrame, column: str, lo, hi) -> DataFrame:
     """Inclusive range; NULL is dropped."""
     return df.where(F.col(column).between(lo, hi))
@@ -142,8 +119,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def preview_rows(df: DataFrame, n: int = 20) -> DataFrame:
     """Any ``min(n, row count)`` rows, for inspection."""
     return df.limit(n)
-
-
-def rebalance(df: DataFrame, n: int) -> DataFrame:
-    """Round-robin repartition into ``n`` partitions; rows unchanged."""
-    return df.repartition(n)

@@ -34,7 +34,7 @@ from flowlake.operators.quality import (
     missing_profile,
     write_with_attrition,
 )
-from flowlake.operators.relational import broadcast_if_bounded, broadcast_if_small, filter_in
+from flowlake.operators.relational import filter_in
 from flowlake.session import new_run_dir, resolve_as_of, use_utc
 from flowlake.sources import jdbc
 from flowlake.sources.files import (
@@ -191,11 +191,10 @@ def run_results_distinct_counts_approx(spark: SparkSession, tables_dir: str) ->
 def bio_join(results: DataFrame, bio: DataFrame) -> DataFrame:
     """Results with the biography's sex, height and weight; the result's country wins.
 
-    The biography side is reduced to four columns and broadcast when its
-    size is proven small; otherwise both sides shuffle on ``athlete_id`` and
-    adaptive execution splits skewed athletes.
+    The biography side is reduced to four columns.  Adaptive execution
+    broadcasts it if its bytes are few, and otherwise splits skewed athletes.
     """
-    b = broadcast_if_small(bio.select("athlete_id", "sex", "height", "weight"))
+    b = bio.select("athlete_id", "sex", "height", "weight")
     r = results.select("athlete_id", "sport", "event", "medal", "country_noc")
     return r.join(b, "athlete_id", "inner")
 
@@ -343,7 +342,7 @@ def athlete_features(results: DataFrame, bio: DataFrame, age: int = FEATURE_AGE)
     """
     per_key = results.groupBy("athlete_id", "country_noc").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(medal_won()).alias("medal_rows"))
-    dim = broadcast_if_bounded(prepared_dimension(bio, age), bio)
+    dim = prepared_dimension(bio, age)
     j = per_key.join(dim, "athlete_id", "inner")
     return j.select(*_feature_columns(
         F.col("medal_rows") * F.col("bio_rows"), F.col("rows") * F.col("bio_rows"),
@@ -404,11 +403,11 @@ def run_athlete_feature_upsert(spark: SparkSession, tables_dir: str, out_dir: st
 def enrich_stream(results: DataFrame, bio: DataFrame, age: int = FEATURE_AGE) -> DataFrame:
     """Stream-static join of results to prepared biographies; no state is kept.
 
-    The biographies are broadcast once their size is proven small, so no
-    micro-batch shuffles them and a busy athlete does not load one task.
+    Spark broadcasts the biographies if their files are small, so that no
+    micro-batch shuffles them.
     """
-    prepared = broadcast_if_bounded(prepare_bios(bio).select(
-        "athlete_id", "sex", "height_num", "weight_num", F.lit(age).alias("age")), bio)
+    prepared = prepare_bios(bio).select(
+        "athlete_id", "sex", "height_num", "weight_num", F.lit(age).alias("age"))
     r = results.select(*MESSAGE_FIELDS)
     return r.join(prepared, "athlete_id", "inner").select(
         *MESSAGE_FIELDS, "sex", "height_num", "weight_num", "age")
@@ -436,13 +435,12 @@ def running_features(decoded: DataFrame, bio: DataFrame, age: int = FEATURE_AGE,
 
     With ``dimension_dir`` the dimension is written there once and read
     back, so micro-batches read a ready table instead of grouping the
-    biographies again.  It is broadcast once its size is proven small.
+    biographies again, and broadcast it if its files are small.
     """
     dim = prepared_dimension(bio, age)
     if dimension_dir:
         parquet_overwrite(dim, dimension_dir)
         dim = decoded.sparkSession.read.parquet(dimension_dir)
-    dim = broadcast_if_small(dim)
     j = decoded.select("athlete_id", "country_noc", "medal").join(dim, "athlete_id", "inner")
     agg = j.groupBy("athlete_id", "country_noc").agg(
         F.sum(F.when(medal_won(), F.col("bio_rows")).otherwise(F.lit(0))).alias("t_medals"),

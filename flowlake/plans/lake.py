@@ -33,7 +33,7 @@ from flowlake.operators.quality import (
     dedupe_rows,
     write_with_attrition,
 )
-from flowlake.operators.relational import broadcast_if_small, preview_rows, top_k
+from flowlake.operators.relational import preview_rows, top_k
 from flowlake.session import resolve_as_of, use_utc
 from flowlake.sources import fs
 from flowlake.sources.files import (
@@ -189,7 +189,7 @@ def gold_measures(results: DataFrame, bio: DataFrame, as_of: datetime) -> DataFr
         F.sum("height_clean").alias("sum_height"))
     facts = results.groupBy("athlete_id", "sport", "medal", "country_noc").agg(
         F.count(F.lit(1)).alias("result_rows"))
-    pairs = facts.join(broadcast_if_small(dim), "athlete_id", "inner")
+    pairs = facts.join(dim, "athlete_id", "inner")
     n = F.col("result_rows")
     gold = pairs.groupBy(*GOLD_KEYS).agg(
         (F.sum(n * F.col("sum_weight")) / F.sum(n * F.col("bio_rows"))).alias("avg_weight"),

@@ -1,14 +1,11 @@
-"""Size-checked broadcasts: a side is marked for broadcast only behind a proven row bound."""
+"""Size checks, and joins that leave broadcasting to Spark's own measure of bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from flowlake.operators.relational import broadcast_if_bounded, broadcast_if_small, has_at_most
-
-
-def _hinted(df) -> bool:
-    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+from flowlake.operators.relational import has_at_most
+from flowlake.plans.athletes import bio_join
 
 
 def test_has_at_most_at_and_around_the_bound(spark):
@@ -19,18 +16,12 @@ def test_has_at_most_at_and_around_the_bound(spark):
     assert has_at_most(spark.range(0), 0)
 
 
-def test_broadcast_only_when_proven_small(spark):
-    df = spark.range(5)
-    assert _hinted(broadcast_if_small(df, 5))
-    assert not _hinted(broadcast_if_small(df, 4))
-
-
-def test_bounded_broadcast_checks_the_input_not_the_aggregate(spark):
-    # 100 rows in 3 groups, with one group holding most rows.
-    raw = spark.range(100).withColumn("k", F.when(F.col("id") < 80, 0).otherwise(F.col("id") % 2 + 1))
-    grouped = raw.groupBy("k").count()
-    assert _hinted(broadcast_if_bounded(grouped, raw, 100))
-    # The input is over the bound, so no hint, although the aggregate itself is small.
-    assert not _hinted(broadcast_if_bounded(grouped, raw, 99))
-    rows = sorted(tuple(r) for r in broadcast_if_bounded(grouped, raw, 100).collect())
-    assert rows == [(0, 80), (1, 10), (2, 10)]
+def test_wide_biographies_carry_no_broadcast_hint(spark):
+    results = spark.range(200).select(F.col("id").alias("athlete_id"), *[
+        F.lit("x").alias(c) for c in ("sport", "event", "medal", "country_noc")])
+    # 200 rows of 200,000 bytes each: few rows, but above Spark's limit for a broadcast.
+    wide = spark.range(200).select(F.col("id").alias("athlete_id"), F.repeat(F.lit("y"), 200_000 + F.col("id").cast("int"))
+                                   .alias("sex"), F.lit("180").alias("height"), F.lit("80").alias("weight"))
+    joined = bio_join(results, wide)
+    assert joined.select(F.sum(F.length("sex"))).first()[0] == 200 * 200_000 + 199 * 100
+    assert "broadcast" not in joined._jdf.queryExecution().analyzed().toString().lower()
