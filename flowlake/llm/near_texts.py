@@ -77,10 +77,6 @@ def sketch(shingles: np.ndarray, bins: int = BINS) -> np.ndarray:
     return out
 
 
-#: Sets that a comparing task keeps at most, as pairs of one group name the same sets again.
-RECENT_SETS = 300
-
-
 def _word_hashes() -> WordHashes:
     return WordHashes(xxhash.xxh64_intdigest)
 
@@ -124,39 +120,45 @@ def sketched(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
 
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (``a``, ``b``) whose full sets are similar enough; ``texts`` has ``set_id`` and ``text``."""
-    with_texts = (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-                  .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
-                  .select("a", "b", "text_a", "text_b"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, recent = _word_hashes(), {}
+    """The rows of ``pairs`` (``a``, ``b``) whose full sets are similar enough; ``texts`` has ``set_id`` and ``text``.
 
-        def shingles(set_id: int, text: pa.Scalar) -> np.ndarray:
-            if set_id not in recent:
-                if len(recent) >= RECENT_SETS:
-                    recent.clear()
-                recent[set_id] = shingle_set(text.as_py(), words)
-            return recent[set_id]
+    ``pairs`` is read twice, so pass a table that is written already.  Pairs with
+    equal ``cell`` are compared in one task, which receives the text of each set
+    once, however many pairs of the cell name it.  A task keeps the sets of one
+    cell at a time.
+    """
+    named = pairs.select("cell", F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sent = (named.join(texts, "set_id").select("cell", F.col("set_id").alias("a"), F.lit(None).cast("long").alias("b"), "text")
+            .union(pairs.select("cell", "a", "b", F.lit(None).cast("string"))))
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, sets, now = _word_hashes(), {}, None
         for batch in batches:
             same = []
-            for a, b, x, y in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(),
-                                  batch.column("text_a"), batch.column("text_b")):
-                x, y = shingles(a, x), shingles(b, y)
+            for cell, a, b, text in zip(*(batch.column(c).to_pylist() for c in ("cell", "a", "b")), batch.column("text")):
+                if cell != now:
+                    sets, now = {}, cell
+                if b is None:
+                    sets[a] = shingle_set(text.as_py(), words)
+                    same.append(False)
+                    continue
+                x, y = sets[a], sets[b]
                 merged = np.concatenate((x, y))
                 merged.sort(kind="stable")
                 both = np.count_nonzero(merged[1:] == merged[:-1])
                 same.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    return small_batches(with_texts).mapInArrow(compare, "a long, b long")
+    by_cell = small_batches(sent).repartition("cell").sortWithinPartitions("cell", F.col("b").asc_nulls_first())
+    return by_cell.mapInArrow(compare, "a long, b long")
 
 
 #: In a first search for links, buckets are walked in slices of about this many sets.
 SLICE = 1000
 #: Walks through the buckets, each in a new order, before all remaining pairs are compared.
 WALKS = 3
+#: Sets of a bucket are dealt to cells of about this many shingles, which bounds a cell's memory and work.
+CELL_SHINGLES = 60_000
 
 
 def _may_link(p: str, q: str) -> Column:
@@ -185,7 +187,7 @@ def _neighbours(members: DataFrame, walk: int) -> DataFrame:
             .select("p", F.lead("p").over(order).alias("q")))
     few = F.slice(F.collect_set("q.set_id"), 1, 3)  # at most one per band to choose from
     return (step.where((F.col("p.c") != F.col("q.c")) & _may_link("p", "q")).groupBy(F.col("p.set_id").alias("a"))
-            .agg(few.alias("b")).select("a", F.explode("b").alias("b")))
+            .agg(few.alias("b")).select(F.col("a").alias("cell"), "a", F.explode("b").alias("b")))
 
 
 def _all_links(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -197,12 +199,16 @@ def _all_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """
     links = None
     for walk in range(WALKS):
-        found = linked(_neighbours(_grouped(members, links), walk), texts)
+        found = linked(checkpointed(_neighbours(_grouped(members, links), walk)), texts)
         links = checkpointed(found if links is None else links.union(found))
     left = checkpointed(_grouped(members, links))
     p, q = left.alias("p"), left.alias("q")
+    cells = F.ceil(F.col("p.shingles") / CELL_SHINGLES)
+    cell = F.xxhash64("p.band", *[F.pmod(F.xxhash64(f"{side}.set_id"), cells) for side in "pq"])
+    # Of the buckets that a pair shares, the fullest one decides, so that pairs of one large group meet in few cells.
     rest = (p.join(q, (F.col("p.band") == F.col("q.band")) & (F.col("p.c") < F.col("q.c")) & _may_link("p", "q"))
-            .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b")).distinct())
+            .groupBy(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b"))
+            .agg(F.max(F.struct("p.n", "p.band", cell.alias("cell")))["cell"].alias("cell")))
     return links.union(linked(checkpointed(rest), texts))
 
 
@@ -218,7 +224,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles").agg(
         F.min("key").alias("first_key"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits"))
     banded = sets.select("set_id", "n_shingles", "first_key", "bits", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")).where("n > 1")
     members = checkpointed(banded.join(shared, "band"))
     first = broadcast_measured(members.select("set_id", "first_key").distinct())
     texts = checkpointed(docs.select(F.col(key).alias("first_key"), F.col(text).alias("text"))

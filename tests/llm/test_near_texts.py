@@ -62,3 +62,13 @@ def test_no_documents_and_null_keys(spark):
     docs = spark.createDataFrame([(None, "a b"), (4, "a b"), (None, None)], "doc_id long, text string")
     assert sorted((r.key or 0, r.component_id or 0, r.kept) for r in near_texts.near_duplicates(docs).collect()) == [
         (0, 0, True), (0, 4, False), (4, 4, True)]
+
+
+def test_pairs_of_several_cells_are_compared_on_full_sets(spark):
+    texts = sorted({t for t in _documents() if _set(t)})[:60]
+    pairs = [((i + j) % 3, i, j) for i in range(len(texts)) for j in range(i)]
+    got = near_texts.linked(spark.createDataFrame(pairs, "cell long, a long, b long"),
+                            spark.createDataFrame(list(enumerate(texts)), "set_id long, text string"))
+    sets = [_set(t) for t in texts]
+    expected = [(i, j) for _, i, j in pairs if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    assert expected and sorted((r.a, r.b) for r in got.collect()) == sorted(expected)
