@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from flowlake.llm.frames import checkpointed
 
 
+#: Edges that one task reads in a round; a small graph takes few tasks, however many partitions shuffles have.
+EDGES_PER_TASK = 100_000
+
+
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Edges ``u``, ``v`` and ``m``, the smallest of ``u`` and all its neighbours in ``edges``."""
     smallest = edges.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
@@ -31,6 +35,7 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
             return now.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 now.select("v", "v").distinct())
         seen = mark
+        now = now.coalesce(1 + mark[0] // EDGES_PER_TASK)
         both = now.union(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _with_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
         small = _with_smallest(large.distinct())
