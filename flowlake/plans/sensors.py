@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from flowlake.functions.messages import json_decode, json_encode
 from flowlake.functions.text import iso_text, number_text
 from flowlake.operators.rules import Threshold, match_rules, route_thresholds
-from flowlake.session import new_run_dir, use_utc
+from flowlake.session import checkpoint_root, new_run_dir, use_utc
 from flowlake.sources import fs
 from flowlake.sources.files import csv_scan_inferred, read_table
 from flowlake.sources.topics import ParquetTopics
@@ -330,25 +330,29 @@ def read_window_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- late data
 
-# Offsets per block of the two-level running maximum in late_readings.
+def offset_blocks(reads: DataFrame, block_rows: int) -> DataFrame:
+    """``reads`` with ``__block``, which ascends with ``msg_offset``; blocks hold about equally many rows."""
+    checkpoint_root(reads.sparkSession)
+    decoded = reads.where(F.col("msg_offset").isNotNull()).checkpoint()
+    blocks = 1 + decoded.count() // block_rows
+    return decoded.repartitionByRange(blocks, "msg_offset").withColumn("__block", F.spark_partition_id()).checkpoint()
+
+
+# Readings per block of the two-level running maximum in late_readings.
 _LATE_BLOCK_ROWS = 1 << 20
 
 
-def late_readings(reads: DataFrame, delay_seconds: float = 10.0) -> DataFrame:
+def late_readings(reads: DataFrame, delay_seconds: float = 10.0, block_rows: int = _LATE_BLOCK_ROWS) -> DataFrame:
     """Readings more than ``delay_seconds`` behind the latest earlier event time.
 
     "Earlier" is by ``msg_offset``.  The running maximum is computed in two
-    levels so no single task sees the whole table: offsets are cut into
-    blocks, each block's maximum is prefix-maximised over the (few) blocks,
-    and rows get their running maximum inside their own block.
+    levels so no single task sees the whole table: readings are cut by offset
+    into blocks of about ``block_rows`` rows, each block's maximum is
+    prefix-maximised over the (few) blocks, and rows get their running maximum
+    inside their own block.  The readings and their blocks are checkpointed, so
+    messages are decoded once.
     """
-    lo, hi, n = reads.agg(F.min("msg_offset"), F.max("msg_offset"), F.count(F.lit(1))).first()
-    if not n:
-        return reads.select("msg_offset", "sensor_id", "event_time",
-                            F.lit(None).cast("double").alias("lag_seconds")).limit(0)
-    blocks = max(1, -(-n // _LATE_BLOCK_ROWS))
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    r = reads.withColumn("__block", F.floor((F.col("msg_offset") - F.lit(lo)) / F.lit(width)))
+    r = offset_blocks(reads, block_rows)
     block_max = r.groupBy("__block").agg(F.max("event_time").alias("__bmax"))
     before = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     prior = block_max.select("__block", F.max("__bmax").over(before).alias("__prior"))
@@ -356,7 +360,7 @@ def late_readings(reads: DataFrame, delay_seconds: float = 10.0) -> DataFrame:
         Window.unboundedPreceding, -1)
     seen = F.greatest(F.max("event_time").over(inside), F.col("__prior"))
     lag = (F.unix_micros(F.col("__seen")) - F.unix_micros(F.col("event_time"))) / F.lit(1e6)
-    out = (r.join(F.broadcast(prior), "__block")
+    out = (r.join(prior, "__block")
            .withColumn("__seen", seen)
            .withColumn("lag_seconds", lag)
            .where(F.col("lag_seconds") > F.lit(float(delay_seconds))))

@@ -113,3 +113,14 @@ def test_late_readings_by_offset(spark):
                                 f'{sec % 60:02d}", "temperature": 30, "humidity": 50}}', base))
     late = sensors.late_readings(sensors.readings(_messages(spark, rows))).collect()
     assert [(r.msg_offset, r.lag_seconds) for r in late] == [(3, 11.0)]
+
+
+def test_late_readings_in_even_blocks_despite_a_far_offset(spark):
+    # Event times rise by a second with each offset, but every hundredth reading is a minute late.
+    reads = spark.range(1000).select(
+        F.when(F.col("id") == 999, 10 ** 12).otherwise(F.col("id")).alias("msg_offset"), F.lit(1).cast("long").alias("sensor_id"),
+        F.timestamp_seconds(F.col("id") - F.when(F.col("id") % 100 == 99, 60).otherwise(0)).alias("event_time"))
+    sizes = [r["count"] for r in sensors.offset_blocks(reads, 100).groupBy("__block").count().collect()]
+    assert len(sizes) >= 10 and max(sizes) < 200
+    late = sensors.late_readings(reads, block_rows=100).collect()
+    assert sorted((r.msg_offset, r.lag_seconds) for r in late) == [(i, 59.0) for i in range(99, 999, 100)] + [(10 ** 12, 59.0)]
