@@ -63,17 +63,19 @@ def shingle_set(text: str, words: WordHashes) -> np.ndarray:
 def sketch(shingles: np.ndarray, bins: int = BINS) -> np.ndarray:
     """One value per bin, from the first round in which a shingle fell into it."""
     out = np.full(bins, _NONE)
+    round_bits = np.uint64((2 * bins - 1).bit_length())  # the last fill counts on from the rounds, one for each bin
+    low = np.uint64(64) - round_bits
     block = max(1, 1024 // len(shingles))
     for first in range(0, bins, block):
         rounds = np.arange(first, min(first + block, bins), dtype=np.uint64)[:, None]
         x = _mix(shingles + _STEP * (rounds + np.uint64(1)))
         np.minimum.at(out, (x % np.uint64(bins)).astype(np.int64).ravel(),
-                      (rounds << np.uint64(56) | x >> np.uint64(8)).ravel())
+                      (rounds << low | x >> round_bits).ravel())
         if (out != _NONE).all():
             return out
     left = np.flatnonzero(out == _NONE).astype(np.uint64)[:, None] + np.uint64(bins)
     last = _mix(shingles + _STEP * (left + np.uint64(1))).min(axis=1)
-    out[out == _NONE] = left[:, 0] << np.uint64(56) | last >> np.uint64(8)
+    out[out == _NONE] = left[:, 0] << low | last >> round_bits
     return out
 
 

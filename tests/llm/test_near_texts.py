@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from flowlake.llm import near_texts
 
 
@@ -25,6 +27,10 @@ def _documents():
             for _ in range(rng.randrange(1 + len(base) // 35)):
                 copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
             texts.append(" ".join(copy).upper() if rng.random() < 0.2 else " ".join(copy))
+    for n in range(10, 26):
+        for _ in range(3):
+            base = [rng.choice(vocabulary) for _ in range(n)]
+            texts += [" ".join(base), " ".join(base + rng.choices(vocabulary, k=(n - 4) // 4))]
     texts += texts[9:30] + [texts[-1]] * 40
     rng.shuffle(texts)
     return texts
@@ -57,6 +63,16 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in left.collect()) == [i for i in range(len(texts)) if root(i) == i]
 
 
+def test_sketches_of_short_texts_differ_as_their_sets_do():
+    rng = np.random.default_rng(1)
+    for few, many in ((13, 16), (19, 25)):
+        unlike = []
+        for _ in range(100):
+            shingles = rng.integers(0, 1 << 63, many, dtype=np.uint64)
+            unlike.append(np.mean(near_texts.sketch(shingles[:few]) != near_texts.sketch(shingles)))
+        assert abs(np.mean(unlike) - (1 - few / many)) < 0.02
+
+
 def test_no_documents_and_null_keys(spark):
     assert near_texts.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     docs = spark.createDataFrame([(None, "a b"), (4, "a b"), (None, None)], "doc_id long, text string")
