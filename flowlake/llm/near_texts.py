@@ -83,6 +83,11 @@ def _word_hashes() -> WordHashes:
     return WordHashes(xxhash.xxh64_intdigest)
 
 
+def _source(key: str, text: str) -> Column:
+    """Names a row by its key and text; never NULL, and equal only for equal copies."""
+    return F.xxhash64(key, text)
+
+
 def sketched(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``key``, ``n_shingles``, ``set_id`` (equal for equal sets), ``bands``, a hash for each band, and ``bits``.
 
@@ -222,16 +227,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     and kept; rows with a NULL key are kept only where no row with a key is
     linked to them.
     """
-    rows = checkpointed(sketched(docs, key, text))
+    named = docs.select(F.struct(F.col(key).alias("key"), _source(key, text).alias("source")).alias("id"),
+                        F.col(text).alias("text"))
+    rows = checkpointed(sketched(named, "id").select("key.*", "n_shingles", "set_id", "bands", "bits"))
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles").agg(
-        F.min("key").alias("first_key"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits"))
-    banded = sets.select("set_id", "n_shingles", "first_key", "bits", F.explode("bands").alias("band"))
+        F.min("source").alias("source"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits"))
+    banded = sets.select("set_id", "n_shingles", "source", "bits", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")).where("n > 1")
     members = checkpointed(banded.join(shared, "band"))
-    first = broadcast_measured(members.select("set_id", "first_key").distinct())
-    texts = checkpointed(docs.select(F.col(key).alias("first_key"), F.col(text).alias("text"))
-                         .join(first, "first_key").select("set_id", "text"))
-    groups = components(_all_links(members.drop("first_key"), texts), "a", "b")
+    first = broadcast_measured(members.select("set_id", "source").distinct())
+    texts = checkpointed(docs.select(_source(key, text).alias("source"), F.col(text).alias("text"))
+                         .join(first, "source").select("set_id", "text").dropDuplicates(["set_id"]))
+    groups = components(_all_links(members.drop("source"), texts), "a", "b")
     named = (rows.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
              .withColumn("group", F.coalesce("component", "set_id")))
     smallest = named.where("group IS NOT NULL").groupBy("group").agg(F.min("key").alias("smallest"))

@@ -80,6 +80,13 @@ def test_no_documents_and_null_keys(spark):
         (0, 0, True), (0, 4, False), (4, 4, True)]
 
 
+def test_near_copies_of_a_text_without_a_key(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, text), (4, text + " more")], "doc_id long, text string")
+    assert sorted((r.key or 0, r.component_id, r.kept) for r in near_texts.near_duplicates(docs).collect()) == [
+        (0, 4, False), (4, 4, True)]
+
+
 def test_pairs_of_several_cells_are_compared_on_full_sets(spark):
     texts = sorted({t for t in _documents() if _set(t)})[:60]
     pairs = [((i + j) % 3, i, j) for i in range(len(texts)) for j in range(i)]
