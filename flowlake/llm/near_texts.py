@@ -219,17 +219,12 @@ def _all_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     return links.union(linked(checkpointed(rest), texts))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_shingles``, ``component_id`` (smallest key reachable by links) and ``kept``, per row of ``docs``.
-
-    Rows with equal sets are one node of the graph, so a text copied any number
-    of times costs one comparison.  Rows without words are linked with nothing
-    and kept; rows with a NULL key are kept only where no row with a key is
-    linked to them.
-    """
+def _judged(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The columns of ``near_duplicates`` and ``source``, which names the key and text of a row."""
     named = docs.select(F.struct(F.col(key).alias("key"), _source(key, text).alias("source")).alias("id"),
                         F.col(text).alias("text"))
-    rows = checkpointed(sketched(named, "id").select("key.*", "n_shingles", "set_id", "bands", "bits"))
+    rows = checkpointed(sketched(named, "id").select("key.*", "n_shingles", "set_id", "bands", "bits")
+                        .withColumn("row", F.monotonically_increasing_id()))
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles").agg(
         F.min("source").alias("source"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits"))
     banded = sets.select("set_id", "n_shingles", "source", "bits", F.explode("bands").alias("band"))
@@ -241,19 +236,39 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = components(_all_links(members.drop("source"), texts), "a", "b")
     named = (rows.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
              .withColumn("group", F.coalesce("component", "set_id")))
-    smallest = named.where("group IS NOT NULL").groupBy("group").agg(F.min("key").alias("smallest"))
-    component = F.coalesce("smallest", "key")
+    smallest = named.where("group IS NOT NULL").groupBy("group").agg(
+        F.min(F.struct(F.isnull("key").alias("no_key"), "key", "row")).alias("smallest"))
     return (named.join(smallest, "group", "left")
-            .select("key", "n_shingles", component.alias("component_id"),
-                    F.col("key").eqNullSafe(component).alias("kept")))
+            .select("key", "source", "n_shingles", F.coalesce("smallest.key", "key").alias("component_id"),
+                    F.coalesce(F.col("row") == F.col("smallest.row"), F.lit(True)).alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``n_shingles``, ``component_id`` (smallest key reachable by links) and ``kept``, per row of ``docs``.
+
+    Rows with equal sets are one node of the graph, so a text copied any number
+    of times costs one comparison.  Exactly one row of each group is kept, also
+    where rows share a key or have none; a NULL key counts as the largest.  Rows
+    without words are linked with nothing and kept.
+    """
+    return _judged(docs, key, text).drop("source")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, but of each group of near-duplicates only the one with the smallest key."""
-    gone = near_duplicates(docs, key, text).where("NOT kept").select(F.col("key").alias("gone_key")).distinct()
-    rows = packed(docs, row_key=F.col(key))
-    gone = broadcast_measured(checkpointed(gone))
-    return rows.join(gone, F.col("row_key").eqNullSafe(F.col("gone_key")), "left_anti").select("doc.*")
+    """The rows of ``docs``, unchanged, but of each group of near-duplicates only one, with the smallest key.
+
+    Rows are told apart by key and text.  Where the one that stays occurs
+    several times, any one of its copies stays.
+    """
+    gone = checkpointed(_judged(docs, key, text).groupBy("key", "source")
+                        .agg(F.bool_or("kept").alias("once"), F.bool_and("kept").alias("all")).where("NOT all"))
+    rows = packed(docs, row_key=F.col(key), row_source=_source(key, text))
+    same = F.col("row_key").eqNullSafe(F.col("key")) & (F.col("row_source") == F.col("source"))
+    left = rows.join(broadcast_measured(gone), same, "left_anti").select("doc.*")
+    copied = gone.where("once")
+    if copied.isEmpty():
+        return left
+    return left.union(rows.join(broadcast_measured(copied), same).dropDuplicates(["row_key", "row_source"]).select("doc.*"))
 
 
 def run_near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

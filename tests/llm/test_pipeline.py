@@ -31,3 +31,13 @@ def test_stages_take_effect(spark, scratch):
         assert bytes(r.decoded).decode() == (r.text or "")
         assert r.text == (texts[i] if i not in (70, 80) else texts[i][:-len(passage)].rstrip()) or i in (70, 80)
         assert passage not in (r.text or "")
+
+
+def test_repeated_rows_stay_once_and_whole(spark, scratch):
+    texts = [" ".join(f"{name}{i}" for i in range(120)) for name in ("same", "none", "other")]
+    docs = spark.createDataFrame([(1, texts[0])] * 3 + [(None, texts[1])] * 2 + [(None, texts[1] + " more"), (1, texts[2])],
+                                 "doc_id long, text string")
+    once = corpus_pipeline.keep_one_near_duplicate(spark, docs, scratch)
+    left = corpus_pipeline.cut_repeated_passages(spark, once, scratch)
+    found = sorted((r.doc_id or 0, r.text.removesuffix(" more")) for r in left.collect())
+    assert found == sorted([(1, texts[0]), (0, texts[1]), (1, texts[2])])
