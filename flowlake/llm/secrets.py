@@ -103,11 +103,14 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", reach
 def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: certain parts of credentials by kind, a digest of where they are, and the places of all parts."""
     found = find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    certain = F.filter("spans", lambda s: s["kind"].isin([kind for kind, *_ in CERTAIN]))
+    certain = [kind for kind, *_ in CERTAIN]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind, *_ in CERTAIN]
-    return found.select(F.col("key").alias("doc_id"), *counts, F.sha2(listed(certain), 256).alias("base_sha256"),
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in certain]
+    return found.select(F.col("key").alias("doc_id"), *counts, F.sha2(listed(of(*certain)), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

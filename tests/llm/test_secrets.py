@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from flowlake.llm.secrets import find_secrets
+from flowlake.llm.secrets import find_secrets, run_secret_scan
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
@@ -54,3 +55,12 @@ def test_rows_without_keys_and_repeated_rows_keep_their_own_spans(spark):
     docs = spark.createDataFrame([(None, "token=abcdef"), (None, "x"), (1, "token=abcdef"), (1, "token=abcdef")], "doc_id long, text string")
     assert sorted(len(r["spans"]) for r in find_secrets(docs).collect()) == [0, 1, 1, 1]
     assert find_secrets(docs.limit(0)).collect() == []
+
+
+def test_the_scan_of_a_table_counts_and_places_certain_parts(spark, scratch):
+    texts = ["api_key: abcdef and AKIA" + "Z" * 16, None, "login=mona " + "0a" * 12]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    places = ["assign:0:15,access:20:40", "", "hex:11:35"]
+    digests = [hashlib.sha256(p.encode()).hexdigest() for p in places]
+    assert sorted(map(tuple, run_secret_scan(spark, scratch).collect())) == [
+        (0, 1, 1, 0, digests[0], places[0]), (1, 0, 0, 0, digests[1], ""), (2, 0, 0, 1, digests[2], "user:0:10,hex:11:35")]
