@@ -31,6 +31,10 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p
            r"|[" + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
 #: Folded words that a task keeps at most; beyond, it starts over with none.
 CACHED_WORDS = 200_000
+#: Bytes from which on a word is merged in passes over all its pairs.
+LONG_WORD = 256
+
+_NO_RANK = 1 << 32
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -44,9 +48,25 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one word.  Each pass joins every pair of the lowest rank, left to right."""
+    """Ids of one word: the leftmost pair of the lowest rank is joined until no pair has a rank."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return _merge_long(word, ranks)
+    get, edges = ranks.get, list(range(len(word) + 1))
+    pairs = [get(word[i:i + 2], _NO_RANK) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) != _NO_RANK:
+        i = pairs.index(lowest)
+        del edges[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = get(word[edges[i]:edges[i + 2]], _NO_RANK)
+        if i:
+            pairs[i - 1] = get(word[edges[i - 1]:edges[i + 1]], _NO_RANK)
+    return [ranks[word[a:b]] for a, b in zip(edges, edges[1:])]
+
+
+def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same ids in fewer passes; each joins every pair of the lowest rank, left to right."""
     pieces = [word[i:i + 1] for i in range(len(word))]
     while len(pieces) > 1:
         pairs = [ranks.get(a + b) for a, b in zip(pieces, pieces[1:])]
