@@ -7,7 +7,7 @@ aggregation on every partition), reshaped into one row per column with
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -123,6 +123,25 @@ def write_with_attrition(source: DataFrame, step: Callable[[DataFrame], DataFram
     return Attrition(int(before.get["n"]), int(after.get["n"]))
 
 
+def quarantine(rows: DataFrame, tests: dict[str, Column], columns: Sequence[str], path: str) -> tuple[int, dict[str, int]]:
+    """Write the rows that fail a test to ``path``; returns the number of rows, and of failures by test.
+
+    A row fails where its test is true; one that fails several tests counts in
+    each and is written once, with their names in ``failed_checks``.  Counts
+    are gathered during the write, so the input is read once.
+    """
+    failed = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in tests.items()]))
+    named = rows.select(*columns, failed.alias("failed_checks"))
+    seen = Observation("checks")
+    counts = [F.count_if(F.array_contains("failed_checks", name)).alias(name) for name in tests]
+    empty = rows.isEmpty()
+    watched = named if empty else named.observe(seen, F.count(F.lit(1)).alias("rows"), *counts)
+    watched.where(F.size("failed_checks") > 0).write.mode("overwrite").parquet(path)
+    if empty:
+        return 0, dict.fromkeys(tests, 0)
+    return int(seen.get["rows"]), {name: int(seen.get[name]) for name in tests}
+
+
 def attrition_frame(spark, rows: list[tuple[str, Attrition]],
                     label: str = "table_name") -> DataFrame:
     """A small report of named attrition counts."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,6 +111,11 @@ def share_of_total(agg: DataFrame, value: str, name: str, scale: int = 2) -> Dat
             .drop("__total"))
 
 
+def with_place(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "place") -> DataFrame:
+    """Add the place of each row within its group: equals share one, and the next place counts them all."""
+    return df.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(*order)))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (planned as a bounded top-k, not a full sort)."""
     return df.orderBy(*order).limit(k)

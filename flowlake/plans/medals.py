@@ -5,6 +5,8 @@ A snapshot counts the event results whose medal equals the given one
 ignoring case (spaces still count) and appends exactly one row, also when
 the count is 0.  The freshness check answers whether a snapshot was taken
 recently; the latest query returns the newest snapshot row.
+
+The medal table ranks the countries of each edition by the medals they won.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.functions.time import is_recent, ts_lit
+from flowlake.operators.relational import filter_in, with_place
 from flowlake.session import resolve_as_of, use_utc
 from flowlake.sources.files import read_table
 from flowlake.sources.tables import append_log, ensure_parquet_table
@@ -83,8 +86,44 @@ def run_medal_log_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_snapshot(read_table(spark, tables_dir, LOG))
 
 
+def medal_table(results: DataFrame) -> DataFrame:
+    """``(edition, country_noc, gold, silver, bronze, total, place)`` of countries with a medal.
+
+    A team's rows for one result are one medal, whoever they name; other rows
+    are one medal for each athlete.  So repeated rows add nothing.  Countries
+    are placed by gold, then silver, then bronze, and equals share a place.
+    """
+    team = F.coalesce("is_team_sport", F.lit(False))
+    won = filter_in(results, "medal", MEDAL_TYPES).where(F.col("country_noc").isNotNull()).select(
+        "edition", "country_noc", "sport", "event", "result_id", "medal", team.alias("team"),
+        F.when(~team, F.col("athlete_id")).alias("winner")).distinct()
+    counts = [F.count_if(F.col("medal") == m).alias(m.lower()) for m in MEDAL_TYPES]
+    table = won.groupBy("edition", "country_noc").agg(*counts, F.count(F.lit(1)).alias("total"))
+    return with_place(table, ["edition"], [F.col(m.lower()).desc() for m in MEDAL_TYPES])
+
+
+def run_country_medal_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The medal table of every edition."""
+    return medal_table(read_table(spark, tables_dir, RESULTS))
+
+
 # ---------------------------------------------------------------- reference SQL
 
+COUNTRY_MEDAL_STANDINGS_SQL = """
+WITH won AS (
+  SELECT DISTINCT edition, country_noc, sport, event, result_id, medal, coalesce(is_team_sport, false) AS team,
+         CASE WHEN NOT coalesce(is_team_sport, false) THEN athlete_id END AS winner
+  FROM athlete_event_results WHERE medal IN ('Gold', 'Silver', 'Bronze') AND country_noc IS NOT NULL),
+counts AS (
+  SELECT edition, country_noc, count(*) FILTER (WHERE medal = 'Gold') AS gold,
+         count(*) FILTER (WHERE medal = 'Silver') AS silver, count(*) FILTER (WHERE medal = 'Bronze') AS bronze,
+         count(*) AS total
+  FROM won GROUP BY edition, country_noc)
+SELECT *, 1 + (SELECT count(*) FROM counts o WHERE o.edition = c.edition
+                 AND (o.gold, o.silver, o.bronze) > (c.gold, c.silver, c.bronze)) AS place
+FROM counts c
+"""
+
 MEDAL_LOG_LATEST_SQL = """
 SELECT * FROM medal_log ORDER BY created_at DESC, id ASC LIMIT 1
 """

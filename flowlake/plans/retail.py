@@ -13,10 +13,10 @@ taken of the sum of the already rounded category sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlake.functions.numbers import exact_line_total, line_total
+from flowlake.functions.numbers import exact_line_total, line_total, percent, round_half_up
 from flowlake.operators.quality import (
     attrition_frame,
     drop_incomplete,
@@ -40,18 +40,22 @@ def load(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- transforms
 
+def matched_purchases(users: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Complete purchases with the age of their user and the category and price of their product."""
+    u = drop_incomplete(users).select("user_id", "age")
+    p = drop_incomplete(products).select("product_id", "category", "price")
+    return star_join(drop_incomplete(purchases), [(u, "user_id"), (p, "product_id")])
+
+
 def sales_lines(users: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per complete purchase matched to a complete user and product.
 
     Columns: purchase_id, user_id, age, product_id, category, quantity,
     price, line_total (unrounded quantity * price).
     """
-    u = drop_incomplete(users).select("user_id", "age")
-    p = drop_incomplete(products).select("product_id", "category", "price")
-    b = drop_incomplete(purchases).select("purchase_id", "user_id", "product_id", "quantity")
-    joined = star_join(b, [(u, "user_id"), (p, "product_id")])
-    return joined.select("purchase_id", "user_id", "age", "product_id", "category",
-                         "quantity", "price", line_total("quantity", "price").alias("line_total"))
+    return matched_purchases(users, products, purchases).select(
+        "purchase_id", "user_id", "age", "product_id", "category",
+        "quantity", "price", line_total("quantity", "price").alias("line_total"))
 
 
 def category_revenue(lines: DataFrame) -> DataFrame:
@@ -78,6 +82,23 @@ def cohort_top_categories(lines: DataFrame, lo: int = COHORT_LO, hi: int = COHOR
                  [F.col("share_percent").desc(), F.col("category").asc()], k)
 
 
+def customer_retention(purchases: DataFrame) -> DataFrame:
+    """``(first_month, months_after, customers, share_percent, revenue)`` of matched purchases.
+
+    Purchases are added up by user and month first, so that a user's first
+    month is found among as many rows as they bought in months.
+    """
+    monthly = purchases.groupBy("user_id", F.trunc("date", "month").alias("month")).agg(
+        F.sum(exact_line_total("quantity", "price")).alias("spent"))
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    after = F.months_between("month", "first_month").cast("int")
+    cohorts = monthly.withColumn("first_month", first).groupBy("first_month", after.alias("months_after")).agg(
+        F.count(F.lit(1)).alias("customers"), round_half_up(F.sum("spent")).alias("revenue"))
+    at_first = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(Window.partitionBy("first_month"))
+    share = percent(F.col("customers").cast("decimal(20,0)"), at_first.cast("decimal(20,0)"))
+    return cohorts.select("first_month", "months_after", "customers", share.alias("share_percent"), "revenue")
+
+
 def missing_report(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, column_name, missing, total_rows)`` over all tables."""
     out = None
@@ -135,6 +156,12 @@ def run_cohort_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame
     return cohort_top_categories(_lines(spark, tables_dir))
 
 
+def run_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first month buy again in later months, and what they spend."""
+    t = load(spark, tables_dir)
+    return customer_retention(matched_purchases(t[USERS], t[PRODUCTS], t[PURCHASES]))
+
+
 def run_report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole retail job; returns ``(report_name, rows_written)`` per CSV report.
 
@@ -181,7 +208,7 @@ WITH u AS (SELECT * FROM shop_users WHERE user_id IS NOT NULL AND name IS NOT NU
      lines AS (
        SELECT b.purchase_id, b.user_id, u.age, b.product_id, p.category, b.quantity, p.price,
               b.quantity * p.price AS line_total,
-              b.quantity * CAST(p.price AS DECIMAL(38, 6)) AS exact_total
+              b.quantity * CAST(p.price AS DECIMAL(38, 6)) AS exact_total, b.date
        FROM b JOIN u ON b.user_id = u.user_id JOIN p ON b.product_id = p.product_id)
 """
 
@@ -217,6 +244,18 @@ SELECT category, sum_young, share_percent FROM share
 ORDER BY share_percent DESC, category ASC LIMIT 3
 """
 
+CUSTOMER_RETENTION_SQL = _LINES_SQL + """
+, months AS (SELECT user_id, date_trunc('month', date) AS month, exact_total FROM lines),
+firsts AS (SELECT user_id, min(month) AS first_month FROM months GROUP BY user_id),
+cohorts AS (
+  SELECT first_month, CAST(date_diff('month', first_month, month) AS INT) AS months_after,
+         count(DISTINCT user_id) AS customers, CAST(round(sum(exact_total), 2) AS DOUBLE) AS revenue
+  FROM months JOIN firsts USING (user_id) GROUP BY ALL)
+SELECT CAST(c.first_month AS DATE) AS first_month, c.months_after, c.customers,
+       ((c.customers * 20000 + z.customers) // (2 * z.customers)) / 100 AS share_percent, c.revenue
+FROM cohorts c JOIN cohorts z ON z.first_month = c.first_month AND z.months_after = 0
+"""
+
 MISSING_PROFILE_SQL = """
 SELECT 'shop_users' AS table_name, column_name, missing, total_rows FROM (
   SELECT count(*) AS total_rows,

@@ -330,12 +330,17 @@ def read_window_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- late data
 
-def offset_blocks(reads: DataFrame, block_rows: int) -> DataFrame:
-    """``reads`` with ``__block``, which ascends with ``msg_offset``; blocks hold about equally many rows."""
-    checkpoint_root(reads.sparkSession)
-    decoded = reads.where(F.col("msg_offset").isNotNull()).checkpoint()
+def ordered_blocks(rows: DataFrame, order: list[str], block_rows: int) -> DataFrame:
+    """``rows`` with ``__block``, which ascends in ``order``; blocks hold about equally many rows."""
+    checkpoint_root(rows.sparkSession)
+    decoded = rows.checkpoint()
     blocks = 1 + decoded.count() // block_rows
-    return decoded.repartitionByRange(blocks, "msg_offset").withColumn("__block", F.spark_partition_id()).checkpoint()
+    return decoded.repartitionByRange(blocks, *order).withColumn("__block", F.spark_partition_id()).checkpoint()
+
+
+def offset_blocks(reads: DataFrame, block_rows: int) -> DataFrame:
+    """``reads`` that have an offset, in blocks that ascend with it."""
+    return ordered_blocks(reads.where(F.col("msg_offset").isNotNull()), ["msg_offset"], block_rows)
 
 
 # Readings per block of the two-level running maximum in late_readings.

@@ -76,3 +76,21 @@ def test_given_log_matches_sql(spark, folder):
     assert_same(medals.run_medal_log_latest(spark, d), duck(medals.MEDAL_LOG_LATEST_SQL, d))
     assert_same(medals.run_medal_log_freshness(spark, d),
                 duck(medals.MEDAL_LOG_FRESHNESS_NOW_SQL, d))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_medal_table_matches_sql(spark, folder):
+    d = tables_dir(folder)
+    assert_same(medals.run_country_medal_standings(spark, d), duck(medals.COUNTRY_MEDAL_STANDINGS_SQL, d))
+
+
+def test_teams_win_once_and_equals_share_a_place(spark):
+    def row(athlete, country, medal, team=False, event="a"):
+        return athlete, "2000", country, "s", event, 1, medal, team
+    rows = [row(1, "AAA", "Gold", True), row(2, "AAA", "Gold", True), row(1, "AAA", "Gold", True), row(3, "BBB", "Gold"),
+            row(3, "BBB", "Gold"), row(4, "CCC", "Silver"), row(5, "CCC", "Silver", None), row(6, "DDD", "silver"),
+            row(7, None, "Gold"), row(None, "EEE", "Bronze"), row(None, "EEE", "Bronze", True), row(8, "FFF", "Silver")]
+    results = spark.createDataFrame(rows, "athlete_id long, edition string, country_noc string, sport string, event string, "
+                                          "result_id long, medal string, is_team_sport boolean")
+    assert sorted(tuple(r)[1:] for r in medals.medal_table(results).collect()) == [
+        ("AAA", 1, 0, 0, 1, 1), ("BBB", 1, 0, 0, 1, 1), ("CCC", 0, 2, 0, 2, 3), ("EEE", 0, 0, 2, 2, 5), ("FFF", 0, 1, 0, 1, 4)]

@@ -20,6 +20,7 @@ FOLDERS = ["sf0.01", "odd"]
     (retail.run_cohort_revenue, retail.COHORT_REVENUE_SQL, False),
     (retail.run_cohort_share, retail.COHORT_SHARE_SQL, False),
     (retail.run_cohort_top_categories, retail.COHORT_TOP_CATEGORIES_SQL, True),
+    (retail.run_customer_retention, retail.CUSTOMER_RETENTION_SQL, False),
     (retail.run_missing_profile, retail.MISSING_PROFILE_SQL, False),
     (retail.run_clean_inputs, retail.CLEAN_INPUTS_SQL, False),
 ])
@@ -93,3 +94,12 @@ def test_report_export_writes_four_reports(spark, scratch):
     assert back.count() == first["top3_categories"] <= 3
     assert first["total_by_category"] == retail.run_category_revenue(spark, d).count()
     assert not math.isnan(sum(r.rows_written for r in retail.run_report_export(spark, d, out).collect()))
+
+
+def test_retention_counts_each_customer_once_a_month(spark):
+    rows = [(1, "2025-01-31", 1, 0.005), (1, "2025-02-01", 2, 1.0), (1, "2025-02-28", 1, 1.0), (2, "2025-01-01", 0, 9.0),
+            (3, "2025-02-02", 1, 2.0), (3, "2025-12-01", 1, 2.0), (1, "2025-02-28", 1, 1.0)]
+    bought = spark.createDataFrame(rows, "user_id long, date string, quantity int, price double").withColumn("date", F.to_date("date"))
+    got = [(str(r[0]), *r[1:]) for r in retail.customer_retention(bought).orderBy("first_month", "months_after").collect()]
+    assert got == [("2025-01-01", 0, 2, 100.0, 0.01), ("2025-01-01", 1, 1, 50.0, 4.0),
+                   ("2025-02-01", 0, 1, 100.0, 2.0), ("2025-02-01", 10, 1, 100.0, 2.0)]
