@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlake.plans.sensors import MESSAGES, READING_THRESHOLDS, READINGS_SQL, ordered_blocks, readings
+from flowlake.operators.order import BLOCK_ROWS, ordered_blocks
+from flowlake.plans.sensors import MESSAGES, READING_THRESHOLDS, READINGS_SQL, readings
 from flowlake.session import use_utc
 from flowlake.sources.files import read_table
 
-BLOCK_ROWS = 1 << 20
-
 
 def measured(reads: DataFrame) -> DataFrame:
     """``(sensor_id, kind, event_time, msg_offset, value, normal)``: each metric that a reading has."""

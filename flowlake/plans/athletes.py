@@ -46,7 +46,7 @@ from flowlake.sources.files import (
     table_stream,
 )
 from flowlake.sources.incremental import incremental_publish, keyset_page
-from flowlake.sources.tables import CursorState, VersionedTable, keyed_upsert
+from flowlake.sources.tables import CursorState, KeyedTable
 from flowlake.sources.topics import ParquetTopics
 from flowlake.streaming.fanout import console_sink, fan_out
 from flowlake.streaming.runner import run_to_completion, start
@@ -268,19 +268,23 @@ def run_results_keyset_page(spark: SparkSession, tables_dir: str, after: int | N
 
 
 def publish_pages(spark: SparkSession, results: DataFrame, out_dir: str, size: int = PAGE_SIZE,
-                  max_pages: int | None = None) -> int:
+                  max_pages: int | None = None, state: CursorState | None = None) -> int:
     """Publish results page by page from the cursor saved under ``out_dir``.
 
-    A page is published as batch ``page=<n>`` of the results topic, which
-    replaces an earlier copy of the same page, and only then is the cursor
-    saved.  Calling again after a stop resumes from the saved cursor; once
-    the table is exhausted nothing more is published.
+    A page is published as batch ``page=<n>`` of the results topic, and only
+    then is the cursor saved.  Calling again after a stop resumes from the saved
+    cursor; a page that is due again is left as it was published, so a running
+    stream counts it once.  Once the table is exhausted nothing more is published.
     """
     topics = ParquetTopics(spark, f"{out_dir}/topics")
-    state = CursorState(spark, f"{out_dir}/cursor")
-    return incremental_publish(results, "athlete_id", size, state,
+
+    def last_key(page_no: int) -> int | None:
+        page = topics.read([RESULTS_TOPIC]).where(F.col("batch") == f"page={page_no}")
+        return page.agg(F.max(F.col("key").cast("long"))).first()[0]
+
+    return incremental_publish(results, "athlete_id", size, state or CursorState(spark, f"{out_dir}/cursor"),
                                lambda page, n: publish_results(page, topics, f"page={n}"),
-                               max_pages)
+                               new_run_dir(spark, "results-staged"), last_key, max_pages)
 
 
 def published_pages(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -371,12 +375,9 @@ def run_athlete_feature_messages(spark: SparkSession, tables_dir: str) -> DataFr
     return feature_messages(run_athlete_features_batch(spark, tables_dir))
 
 
-def upsert_features(table: VersionedTable, updates: DataFrame) -> str:
-    """Merge feature rows into the versioned feature table on its keys."""
-    current = table.read()
-    cols = list(updates.columns)
-    target = current.select(*cols) if current is not None else None
-    return table.commit(keyed_upsert(target, updates.select(*cols), FEATURE_KEYS))
+def feature_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The feature table under ``out_dir``, one row per athlete and country."""
+    return KeyedTable(spark, f"{out_dir}/features", FEATURE_KEYS)
 
 
 def run_athlete_feature_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -384,17 +385,17 @@ def run_athlete_feature_upsert(spark: SparkSession, tables_dir: str, out_dir: st
     """Features of editions before ``split_edition`` merged with those from it on.
 
     The merge is applied twice to show that a replay changes nothing; the
-    result is the table's newest version.
+    result is the table as it then stands.
     """
     out_dir = out_dir or new_run_dir(spark, "feature-upsert")
     results, bio = load(spark, tables_dir, RESULTS), load(spark, tables_dir, BIO)
-    table = VersionedTable(spark, f"{out_dir}/features")
-    table.commit(athlete_features(results.where(F.col("edition_id") < split_edition), bio))
+    table = feature_table(spark, out_dir)
+    table.upsert(athlete_features(results.where(F.col("edition_id") < split_edition), bio))
     updates = athlete_features(results.where(F.col("edition_id") >= split_edition), bio)
     parquet_overwrite(updates, f"{out_dir}/updates")
     staged = spark.read.parquet(f"{out_dir}/updates")
-    upsert_features(table, staged)
-    upsert_features(table, staged)
+    table.upsert(staged)
+    table.upsert(staged)
     return table.read()
 
 
@@ -461,7 +462,7 @@ def feature_sinks(spark: SparkSession, out_dir: str, jdbc_target: dict | None =
     so that key is never NULL and is matched by plain equality.
     """
     topics = ParquetTopics(spark, f"{out_dir}/topics")
-    table = VersionedTable(spark, f"{out_dir}/features")
+    table = feature_table(spark, out_dir)
 
     def to_topic(batch: DataFrame, batch_id: int) -> None:
         msgs = feature_messages(batch, "processed_at")
@@ -469,7 +470,7 @@ def feature_sinks(spark: SparkSession, out_dir: str, jdbc_target: dict | None =
                        FEATURES_TOPIC, batch_id)
 
     def to_table(batch: DataFrame, batch_id: int) -> None:
-        upsert_features(table, batch)
+        table.upsert(batch)
 
     sinks = [to_topic, to_table]
     if jdbc_target:
@@ -497,7 +498,7 @@ def start_feature_stream(spark: SparkSession, bio: DataFrame, source_dir: str, o
 
 
 def read_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = VersionedTable(spark, f"{out_dir}/features").read()
+    table = feature_table(spark, out_dir).read()
     if table is None:
         return spark.createDataFrame([], "athlete_id long, country_noc string, total_medals long, "
                                          "avg_age double, avg_height double, avg_weight double, "
@@ -510,13 +511,29 @@ def run_athlete_feature_stream(spark: SparkSession, tables_dir: str, out_dir: st
     """Publish the results page by page, stream them into features, return the table."""
     out_dir = out_dir or new_run_dir(spark, "feature-stream")
     publish_pages(spark, load(spark, tables_dir, RESULTS), f"{out_dir}/source", page_size)
-    bio = load(spark, tables_dir, BIO)
+    return update_features(spark, load(spark, tables_dir, BIO), out_dir, show)
+
+
+def update_features(spark: SparkSession, bio: DataFrame, out_dir: str, show: bool = True) -> DataFrame:
+    """Take the pages published since the last call into the feature table, and return it."""
     q = start_feature_stream(spark, bio, f"{out_dir}/source", out_dir,
                              feature_sinks(spark, out_dir, show=show), max_files_per_trigger=8)
     run_to_completion([q])
     return read_features(spark, out_dir)
 
 
+def run_feature_job(spark: SparkSession, results: DataFrame, bio: DataFrame, out_dir: str, page_size: int = PAGE_SIZE,
+                    state: CursorState | None = None, show: bool = True) -> DataFrame:
+    """The whole feature job: export the prepared biographies, publish the results, keep the features.
+
+    Both sides resume where they stopped when the job is run again with the same
+    ``out_dir``, and neither loses or repeats a result.
+    """
+    export_bios(spark, bio, f"{out_dir}/biographies")
+    publish_pages(spark, results, f"{out_dir}/source", page_size, state=state)
+    return update_features(spark, bio, out_dir, show)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PREPARED_SQL = r"""

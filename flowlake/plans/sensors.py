@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from flowlake.functions.messages import json_decode, json_encode
 from flowlake.functions.text import iso_text, number_text
+from flowlake.operators.order import ordered_blocks
 from flowlake.operators.rules import Threshold, match_rules, route_thresholds
-from flowlake.session import checkpoint_root, new_run_dir, use_utc
+from flowlake.session import new_run_dir, use_utc
 from flowlake.sources import fs
 from flowlake.sources.files import csv_scan_inferred, read_table
 from flowlake.sources.topics import ParquetTopics
@@ -48,6 +49,10 @@ READING_THRESHOLDS = (
 )
 ALERT_TOPICS = {"temperature": "temperature_alerts", "humidity": "humidity_alerts"}
 WINDOW_ALERT_TOPIC = "window_alerts"
+# Topics of the job that runs as two streams.
+AVERAGES_TOPIC, CHAINED_ALERT_TOPIC = "sensor_aggregated", "alert_topic"
+WINDOW_MESSAGE_SCHEMA = ("window struct<start: timestamp, end: timestamp>, t_avg double, h_avg double, code int, "
+                         "message string, timestamp timestamp")
 
 # Sliding windows of the alerting job, and its lateness allowance.
 WINDOW_SIZE, WINDOW_SLIDE, WATERMARK_DELAY = "60 seconds", "30 seconds", "10 seconds"
@@ -261,20 +266,27 @@ def run_window_averages_stream(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def window_alerts(windows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Windows matched to rules, stamped with the aggregation's processing time."""
+    """Windows matched to rules, with the time when their averages were made: their own ``timestamp``, or now."""
+    made = F.col("timestamp") if "timestamp" in windows.columns else F.current_timestamp()
     m = match_rules(windows.withColumnsRenamed({"t_avg": "temperature", "h_avg": "humidity"}),
                     rules.select(*RULE_COLUMNS))
     return m.select("window_start", "window_end", F.col("temperature").alias("t_avg"),
-                    F.col("humidity").alias("h_avg"), "code", "message",
-                    F.current_timestamp().alias("timestamp"))
+                    F.col("humidity").alias("h_avg"), "code", "message", made.alias("timestamp"))
 
 
-def window_alert_messages(alerts: DataFrame) -> DataFrame:
-    """``{window{start, end}, t_avg, h_avg, code, message, timestamp}`` JSON messages."""
-    return alerts.select(F.lit(None).cast("string").alias("key"), json_encode({
+def window_messages(windows: DataFrame) -> DataFrame:
+    """Averages or alerts as JSON messages ``{window{start, end}, t_avg, h_avg, code, message, timestamp}``."""
+    rest = [c for c in ("t_avg", "h_avg", "code", "message", "timestamp") if c in windows.columns]
+    return windows.select(F.lit(None).cast("string").alias("key"), json_encode({
         "window": F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")),
-        "t_avg": "t_avg", "h_avg": "h_avg", "code": "code", "message": "message",
-        "timestamp": "timestamp"}).alias("value"))
+        **{c: c for c in rest}}).alias("value"))
+
+
+def decode_window_messages(messages: DataFrame) -> DataFrame:
+    """``(topic, window_start, window_end, t_avg, h_avg, code, message, timestamp)``; averages have no code."""
+    j = messages.select("topic", json_decode("value", WINDOW_MESSAGE_SCHEMA).alias("j"))
+    return j.select("topic", F.col("j.window.start").alias("window_start"), F.col("j.window.end").alias("window_end"),
+                    *[f"j.{c}" for c in ("t_avg", "h_avg", "code", "message", "timestamp")])
 
 
 def start_window_alerts(stream: DataFrame, rules: DataFrame, out_dir: str,
@@ -292,13 +304,41 @@ def start_window_alerts(stream: DataFrame, rules: DataFrame, out_dir: str,
         batch.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
 
     def to_topic(batch: DataFrame, batch_id: int) -> None:
-        topics.publish(window_alert_messages(batch), WINDOW_ALERT_TOPIC, batch_id)
+        topics.publish(window_messages(batch), WINDOW_ALERT_TOPIC, batch_id)
 
     writer = alerts.writeStream.outputMode("append").foreachBatch(fan_out([to_table, to_topic]))
     return start(writer, f"{out_dir}/checkpoints/window_alerts", available_now=available_now,
                  processing_time=processing_time)
 
 
+def start_window_averages(stream: DataFrame, topics: ParquetTopics, checkpoint: str, **trigger):
+    """Start the stream that publishes the averages of each closed window once."""
+    windows = streaming_window_averages(stream).withColumn("timestamp", F.current_timestamp())
+    return start(topics.stream_sink(window_messages(windows), AVERAGES_TOPIC).outputMode("append"), checkpoint, **trigger)
+
+
+def start_average_alerts(rules: DataFrame, topics: ParquetTopics, checkpoint: str, **trigger):
+    """Start the stream that reads published averages and publishes an alert for each rule they match."""
+    windows = decode_window_messages(topics.read_stream([AVERAGES_TOPIC])).drop("topic", "code", "message")
+    return start(topics.stream_sink(window_messages(window_alerts(windows, rules)), CHAINED_ALERT_TOPIC), checkpoint, **trigger)
+
+
+def run_window_alert_chain(spark: SparkSession, messages_folder: str, rules_csv: str, out_dir: str | None = None,
+                           file_glob: str | None = f"{MESSAGES}.parquet") -> DataFrame:
+    """Windowed alerts by two streams that meet in a topic; returns the messages on both topics.
+
+    Each stream has a checkpoint of its own under ``out_dir``.  Run again, both
+    go on where they stopped.
+    """
+    out_dir = out_dir or new_run_dir(spark, "window-alert-chain")
+    topics = ParquetTopics(spark, f"{out_dir}/topics")
+    messages = message_stream(spark, messages_folder, file_glob=file_glob)
+    run_to_completion([start_window_averages(messages, topics, f"{out_dir}/checkpoints/averages", available_now=True)])
+    rules = read_rules_csv(spark, rules_csv)
+    run_to_completion([start_average_alerts(rules, topics, f"{out_dir}/checkpoints/alerts", available_now=True)])
+    return decode_window_messages(topics.read([AVERAGES_TOPIC, CHAINED_ALERT_TOPIC]))
+
+
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """The alert rule table from CSV with a header; bounds and codes infer as integers."""
     return csv_scan_inferred(spark, path, multiline=False)
@@ -330,14 +370,6 @@ def read_window_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- late data
 
-def ordered_blocks(rows: DataFrame, order: list[str], block_rows: int) -> DataFrame:
-    """``rows`` with ``__block``, which ascends in ``order``; blocks hold about equally many rows."""
-    checkpoint_root(rows.sparkSession)
-    decoded = rows.checkpoint()
-    blocks = 1 + decoded.count() // block_rows
-    return decoded.repartitionByRange(blocks, *order).withColumn("__block", F.spark_partition_id()).checkpoint()
-
-
 def offset_blocks(reads: DataFrame, block_rows: int) -> DataFrame:
     """``reads`` that have an offset, in blocks that ascend with it."""
     return ordered_blocks(reads.where(F.col("msg_offset").isNotNull()), ["msg_offset"], block_rows)
@@ -547,3 +579,18 @@ FROM closed w JOIN alert_rules a
  AND (a.temperature_min = -999 OR w.t_avg >= a.temperature_min)
  AND (a.temperature_max = -999 OR w.t_avg <= a.temperature_max)
 """
+
+WINDOW_ALERT_CHAIN_SQL = _WINDOWS_SQL + """
+, closed AS (
+  SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, avg(temperature) AS t_avg, avg(humidity) AS h_avg
+  FROM windows GROUP BY window_start
+  HAVING window_start + INTERVAL 60 SECOND <= (SELECT max(event_time) FROM readings) - INTERVAL 10 SECOND)
+SELECT 'sensor_aggregated' AS topic, *, NULL AS code, NULL AS message FROM closed
+UNION ALL
+SELECT 'alert_topic', w.*, a.code, a.message
+FROM closed w JOIN alert_rules a
+  ON (a.humidity_min = -999 OR w.h_avg >= a.humidity_min)
+ AND (a.humidity_max = -999 OR w.h_avg <= a.humidity_max)
+ AND (a.temperature_min = -999 OR w.t_avg >= a.temperature_min)
+ AND (a.temperature_max = -999 OR w.t_avg <= a.temperature_max)
+"""

@@ -27,6 +27,19 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, which HDFS and local disks do in one step; the target must not exist."""
+    fs, hpath = _fs_and_path(spark, target)
+    fs.mkdirs(hpath.getParent())
+    if not fs.rename(_fs_and_path(spark, source)[1], hpath):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the immediate sub-folders of ``path`` (empty when it is absent)."""
     fs, hpath = _fs_and_path(spark, path)

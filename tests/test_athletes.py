@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlake.plans import athletes
 from flowlake.sources import jdbc
+from flowlake.sources.incremental import incremental_publish, keyset_page
 from tests.conftest import assert_same, duck, norm_rows, tables_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -261,3 +262,47 @@ def test_database_read_in_ranges(spark):
     got = athletes.read_results_database(spark, url, "RESULTS", props, num_partitions=4)
     assert got.rdd.getNumPartitions() == 4
     assert_same(got, duck("SELECT * FROM athlete_event_results", d))
+
+
+class _Lost(RuntimeError):
+    pass
+
+
+class _LostCursor(athletes.CursorState):
+    """A cursor whose saving fails, as when the publisher is lost after a page."""
+
+    def save(self, cursor, page_no):
+        if page_no == 2:
+            raise _Lost
+        super().save(cursor, page_no)
+
+
+def test_a_page_that_is_due_again_counts_once(spark, scratch):
+    d = tables_dir("sf0.01")
+    results, bio = athletes.load(spark, d, athletes.RESULTS), athletes.load(spark, d, athletes.BIO)
+    with pytest.raises(_Lost):
+        athletes.run_feature_job(spark, results, bio, scratch, 6000, _LostCursor(spark, f"{scratch}/source/cursor"), show=False)
+    assert athletes.update_features(spark, bio, scratch, show=False).count() > 0
+    # Rows that arrive meanwhile, with keys that the page covers, don't change it.
+    got = athletes.run_feature_job(spark, results, bio, scratch, 6000, show=False)
+    assert_same(got.drop("processed_at"), duck(athletes.ATHLETE_FEATURES_BATCH_SQL, d))
+    pages = athletes.published_pages(spark, f"{scratch}/source").groupBy("page_no").count()
+    assert pages.count() >= 3
+
+
+def test_publishing_an_empty_table_gives_an_empty_topic(spark, scratch):
+    results = athletes.load(spark, tables_dir("odd"), athletes.RESULTS).limit(0)
+    assert athletes.publish_pages(spark, results, scratch) == 0
+    assert athletes.published_pages(spark, scratch).count() == 0
+
+
+def test_pages_equal_those_after_each_cursor(spark, scratch):
+    # One key holds more rows than two pages.
+    rows = spark.range(900).select(F.when(F.col("id") < 250, 40).otherwise(F.col("id") % 83).alias("k"), F.col("id").alias("v"))
+    pages, state = {}, athletes.CursorState(spark, f"{scratch}/cursor")
+    incremental_publish(rows, "k", 100, state, lambda page, n: pages.update({n: sorted(map(tuple, page.collect()))}), f"{scratch}/rows")
+    after = None
+    for n in range(1, len(pages) + 1):
+        page, after = keyset_page(rows, "k", after, 100)
+        assert sorted(map(tuple, page.collect())) == pages[n]
+    assert keyset_page(rows, "k", after, 100)[1] is None and state.load() == (82, len(pages))

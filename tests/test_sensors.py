@@ -124,3 +124,47 @@ def test_late_readings_in_even_blocks_despite_a_far_offset(spark):
     assert len(sizes) >= 10 and max(sizes) < 200
     late = sensors.late_readings(reads, block_rows=100).collect()
     assert sorted((r.msg_offset, r.lag_seconds) for r in late) == [(i, 59.0) for i in range(99, 999, 100)] + [(10 ** 12, 59.0)]
+
+
+def _rules_csv(spark, d, scratch):
+    spark.read.parquet(f"{d}/alert_rules.parquet").coalesce(1).write.option("header", "true").csv(f"{scratch}/rules")
+    return f"{scratch}/rules"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_window_alerts_match_sql(spark, scratch, folder):
+    d = tables_dir(folder)
+    got = sensors.run_window_alerts(spark, d, _rules_csv(spark, d, scratch), f"{scratch}/job")
+    assert_same(got.drop("timestamp"), duck(sensors.WINDOW_ALERTS_SQL, d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_chained_streams_match_sql_and_repeat_nothing(spark, scratch, folder):
+    d = tables_dir(folder)
+    rules, expected = _rules_csv(spark, d, scratch), duck(sensors.WINDOW_ALERT_CHAIN_SQL, d)
+    for _ in range(2):  # a second run finds no new messages
+        got = sensors.run_window_alert_chain(spark, d, rules, f"{scratch}/job")
+        assert_same(got.drop("timestamp"), expected)
+    made = got.groupBy("window_start").agg(F.count_distinct("timestamp").alias("n"), F.count("timestamp").alias("all"), F.count("*").alias("rows"))
+    assert made.where("n != 1 OR all != rows").isEmpty()
+
+
+def test_chained_streams_go_on_with_new_files(spark, scratch):
+    # Every second one sensor sends a reading; the files arrive one by one, and both streams stop after each.
+    rules = spark.createDataFrame([(-999, -999, 40, -999, 7, "hot")], "humidity_min int, humidity_max int, temperature_min int, "
+                                  "temperature_max int, code int, message string")
+    rules.coalesce(1).write.option("header", "true").csv(f"{scratch}/rules")
+    for part in range(3):
+        reads = spark.range(part * 100, part * 100 + 100)
+        time = F.date_format(F.timestamp_seconds(F.col("id") + 1_772_400_000), "yyyy-MM-dd'T'HH:mm:ss")
+        value = F.to_json(F.struct(F.lit(1).alias("sensor_id"), time.alias("timestamp"), (F.col("id") / 5.0).alias("temperature")))
+        reads.select(F.col("id").alias("msg_offset"), F.lit(None).cast("string").alias("msg_key"), value.alias("payload"),
+                     F.timestamp_seconds("id").alias("published_at")).write.mode("append").parquet(f"{scratch}/inbox")
+        got = sensors.run_window_alert_chain(spark, f"{scratch}/inbox", f"{scratch}/rules", f"{scratch}/job", file_glob=None)
+    start = datetime.fromtimestamp(1_772_400_000)
+    rows = sorted(((r.window_start - start).total_seconds(), r.topic, r.t_avg, r.code) for r in got.collect())
+    # A window of 60 readings from second s on has the mean (s + 29.5) / 5; it closes 10 seconds after its end.
+    means = {s: sum(range(max(s, 0), s + 60)) / len(range(max(s, 0), s + 60)) / 5 for s in range(-30, 211, 30)}
+    assert [r[0] for r in rows if r[1] == sensors.AVERAGES_TOPIC] == list(means)
+    assert all(abs(mean - means[s]) < 1e-9 for s, _, mean, _ in rows)
+    assert [(s, code) for s, topic, _, code in rows if topic == sensors.CHAINED_ALERT_TOPIC] == [(s, 7) for s, m in means.items() if m >= 40]
