@@ -5,8 +5,9 @@ shingles into bins in rounds, each with a new hash, and keeps per bin the
 smallest value of the first round that reached it; after that, every bin still
 empty takes the smallest of one more hash.  So every coordinate fills, also for
 tiny sets, at about the cost of one or two hashes per shingle.  Documents whose
-sketches agree in a whole band, and not in too few places overall, become
-candidates, and their full sets are compared.
+sketches agree in a whole band belong to one family.  A family is dealt to
+blocks, and every two blocks are compared in one task: sets whose sketches are
+near enough, and which no link joins yet, by their full shingles.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,97 +127,75 @@ def sketched(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     return small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(make, schema)
 
 
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (``a``, ``b``) whose full sets are similar enough; ``texts`` has ``set_id`` and ``text``.
-
-    ``pairs`` is read twice, so pass a table that is written already.  Pairs with
-    equal ``cell`` are compared in one task, which receives the text of each set
-    once, however many pairs of the cell name it.  A task keeps the sets of one
-    cell at a time.
+#: Sets that may be alike are dealt to blocks of about this many shingles; a task holds two blocks at a time.
+BLOCK_SHINGLES = 400_000
+
+
+class _Cell:
+    """The sets of one or two blocks, compared where a link would join two groups."""
+
+    def __init__(self):
+        self.ids, self.sets, self.bits, self.blocks = [], [], [], []
+
+    def add(self, set_id: int, block: int, bits: list[int], shingles: np.ndarray) -> None:
+        self.ids.append(set_id)
+        self.sets.append(shingles)
+        self.bits.append(bits)
+        self.blocks.append(block)
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Pairs of linked sets that are enough to join all groups of the cell."""
+        sizes, bits, blocks = np.array([len(s) for s in self.sets]), np.array(self.bits, np.int64).view(np.uint64), np.array(self.blocks)
+        groups, across = np.arange(len(sizes)), blocks[0] != blocks[-1]
+        for i in range(len(sizes) - 1):
+            rest = slice(i + 1, None)
+            maybe = ((groups[rest] != groups[i]) & (100 * np.minimum(sizes[rest], sizes[i]) >= PERCENT * np.maximum(sizes[rest], sizes[i]))
+                     & (np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1) <= MOST_UNLIKE_BITS))
+            if across:
+                maybe &= blocks[rest] != blocks[i]
+            others = np.flatnonzero(maybe) + i + 1
+            if not len(others):
+                continue
+            own, theirs = self.sets[i], np.concatenate([self.sets[j] for j in others])
+            same = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            both = np.add.reduceat(same.astype(np.int64), np.append(0, np.cumsum(sizes[others])[:-1]))
+            for j in others[100 * both >= PERCENT * (sizes[i] + sizes[others] - both)]:
+                if groups[j] != groups[i]:
+                    groups[groups == groups[j]] = groups[i]
+                    yield self.ids[i], self.ids[j]
+
+
+def links_of(sets: DataFrame) -> DataFrame:
+    """``a`` and ``b``: linked sets, enough to join every set to its group.
+
+    ``sets`` has ``set_id``, ``text``, ``bits``, ``family``, which is equal for all
+    sets that may be alike, ``block``, a part of the family, and ``blocks``, their
+    number.  Every two blocks of a family meet in one task, which reads each text
+    once and keeps one such cell at a time.
     """
-    named = pairs.select("cell", F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sent = (named.join(texts, "set_id").select("cell", F.col("set_id").alias("a"), F.lit(None).cast("long").alias("b"), "text")
-            .union(pairs.select("cell", "a", "b", F.lit(None).cast("string"))))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    met = sets.select("*", other).select(
+        "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_id", "bits", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, sets, now = _word_hashes(), {}, None
+        words, now, cell = _word_hashes(), None, _Cell()
+
+        def found() -> pa.RecordBatch:
+            pairs = list(cell.links()) if cell.ids else []
+            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+
         for batch in batches:
-            same = []
-            for cell, a, b, text in zip(*(batch.column(c).to_pylist() for c in ("cell", "a", "b")), batch.column("text")):
-                if cell != now:
-                    sets, now = {}, cell
-                if b is None:
-                    sets[a] = shingle_set(text.as_py(), words)
-                    same.append(False)
-                    continue
-                x, y = sets[a], sets[b]
-                merged = np.concatenate((x, y))
-                merged.sort(kind="stable")
-                both = np.count_nonzero(merged[1:] == merged[:-1])
-                same.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
-
-    by_cell = small_batches(sent).repartition("cell").sortWithinPartitions("cell", F.col("b").asc_nulls_first())
-    return by_cell.mapInArrow(compare, "a long, b long")
-
-
-#: In a first search for links, buckets are walked in slices of about this many sets.
-SLICE = 1000
-#: Walks through the buckets, each in a new order, before all remaining pairs are compared.
-WALKS = 3
-#: Sets of a bucket are dealt to cells of about this many shingles, which bounds a cell's memory and work.
-CELL_SHINGLES = 60_000
-
-
-def _may_link(p: str, q: str) -> Column:
-    """Whether two sets, given as the structs ``p`` and ``q``, are near enough in size and in their bits."""
-    sizes = F.least(f"{p}.n_shingles", f"{q}.n_shingles") * 100 >= F.greatest(f"{p}.n_shingles", f"{q}.n_shingles") * PERCENT
-    unlike = sum(F.bit_count(F.col(f"{p}.bits")[i].bitwiseXOR(F.col(f"{q}.bits")[i])) for i in range(BINS // 64))
-    return sizes & (unlike <= MOST_UNLIKE_BITS)
-
-
-def _grouped(members: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Members of buckets that still hold sets of several groups; ``c`` is the group of each."""
-    if links is None:
-        return members.withColumn("c", F.col("set_id"))
-    groups = components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
-    named = members.join(groups, "set_id", "left").withColumn("c", F.coalesce("component", "set_id")).drop("component")
-    mixed = named.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-    return named.join(mixed.select("band"), "band")
-
-
-def _neighbours(members: DataFrame, walk: int) -> DataFrame:
-    """Pairs of different groups that follow each other in a bucket's order; a few for each set."""
-    order = Window.partitionBy("band", "slice").orderBy("place")
-    step = (members.withColumn("place", F.xxhash64(F.lit(walk), "set_id"))
-            .withColumn("slice", F.pmod("place", F.ceil(F.col("n") / SLICE)))
-            .withColumn("p", F.struct("set_id", "c", "n_shingles", "bits"))
-            .select("p", F.lead("p").over(order).alias("q")))
-    few = F.slice(F.collect_set("q.set_id"), 1, 3)  # at most one per band to choose from
-    return (step.where((F.col("p.c") != F.col("q.c")) & _may_link("p", "q")).groupBy(F.col("p.set_id").alias("a"))
-            .agg(few.alias("b")).select(F.col("a").alias("cell"), "a", F.explode("b").alias("b")))
-
-
-def _all_links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that join every set to its group.
-
-    Walks through the buckets link most sets at few comparisons.  Then every
-    pair that shares a bucket but is not yet in one group is compared, so no
-    group stays apart that a link between candidates would join.
-    """
-    links = None
-    for walk in range(WALKS):
-        found = linked(checkpointed(_neighbours(_grouped(members, links), walk)), texts)
-        links = checkpointed(found if links is None else links.union(found))
-    left = checkpointed(_grouped(members, links))
-    p, q = left.alias("p"), left.alias("q")
-    cells = F.ceil(F.col("p.shingles") / CELL_SHINGLES)
-    cell = F.xxhash64("p.band", *[F.pmod(F.xxhash64(f"{side}.set_id"), cells) for side in "pq"])
-    # Of the buckets that a pair shares, the fullest one decides, so that pairs of one large group meet in few cells.
-    rest = (p.join(q, (F.col("p.band") == F.col("q.band")) & (F.col("p.c") < F.col("q.c")) & _may_link("p", "q"))
-            .groupBy(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b"))
-            .agg(F.max(F.struct("p.n", "p.band", cell.alias("cell")))["cell"].alias("cell")))
-    return links.union(linked(checkpointed(rest), texts))
+            ready = []
+            for family, low, high, block, set_id, bits, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if (family, low, high) != now:
+                    ready.append(found())
+                    now, cell = (family, low, high), _Cell()
+                cell.add(set_id, block, bits, shingle_set(text, words))
+            yield from (r for r in ready if r.num_rows)
+        yield found()
+
+    cells = ("family", "low", "high")
+    return small_batches(met).repartition(*cells).sortWithinPartitions(*cells, "block").mapInArrow(compare, "a long, b long")
 
 
 def _judged(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -225,15 +204,20 @@ def _judged(docs: DataFrame, key: str, text: str) -> DataFrame:
                         F.col(text).alias("text"))
     rows = checkpointed(sketched(named, "id").select("key.*", "n_shingles", "set_id", "bands", "bits")
                         .withColumn("row", F.monotonically_increasing_id()))
-    sets = rows.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles").agg(
-        F.min("source").alias("source"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits"))
-    banded = sets.select("set_id", "n_shingles", "source", "bits", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")).where("n > 1")
-    members = checkpointed(banded.join(shared, "band"))
-    first = broadcast_measured(members.select("set_id", "source").distinct())
-    texts = checkpointed(docs.select(_source(key, text).alias("source"), F.col(text).alias("text"))
-                         .join(first, "source").select("set_id", "text").dropDuplicates(["set_id"]))
-    groups = components(_all_links(members.drop("source"), texts), "a", "b")
+    sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.any_value("n_shingles").alias("n_shingles"), F.min("source").alias("source"),
+        F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits"))
+    banded = sets.select("set_id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("set_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    families = components(banded.join(shared, "band").select("set_id", "first"), "set_id", "first")
+    members = sets.drop("bands").join(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
+    sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    placed = checkpointed(members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks"))))
+    wanted = broadcast_measured(placed.select("set_id", "source"))
+    texts = (docs.select(_source(key, text).alias("source"), F.col(text).alias("text"))
+             .join(wanted, "source").select("set_id", "text").dropDuplicates(["set_id"]))
+    links = links_of(texts.join(placed, "set_id").select("set_id", "text", "bits", "family", "block", "blocks"))
+    groups = components(links, "a", "b")
     named = (rows.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
              .withColumn("group", F.coalesce("component", "set_id")))
     smallest = named.where("group IS NOT NULL").groupBy("group").agg(

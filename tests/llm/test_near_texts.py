@@ -87,11 +87,25 @@ def test_near_copies_of_a_text_without_a_key(spark):
         (0, 4, False), (4, 4, True)]
 
 
-def test_pairs_of_several_cells_are_compared_on_full_sets(spark):
-    texts = sorted({t for t in _documents() if _set(t)})[:60]
-    pairs = [((i + j) % 3, i, j) for i in range(len(texts)) for j in range(i)]
-    got = near_texts.linked(spark.createDataFrame(pairs, "cell long, a long, b long"),
-                            spark.createDataFrame(list(enumerate(texts)), "set_id long, text string"))
-    sets = [_set(t) for t in texts]
-    expected = [(i, j) for _, i, j in pairs if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
-    assert expected and sorted((r.a, r.b) for r in got.collect()) == sorted(expected)
+def test_links_over_several_blocks_join_the_same_groups(spark):
+    texts = sorted({t for t in _documents() if _set(t)})
+    rows = near_texts.sketched(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sets = spark.createDataFrame([(r.key, texts[r.key], r.bits, 1, r.key % 3, 3) for r in rows],
+                                 "set_id long, text string, bits array<long>, family long, block long, blocks long")
+    parent = {r.key: r.key for r in rows}
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for r in near_texts.links_of(sets).collect():
+        x, y = _set(texts[r.a]), _set(texts[r.b])
+        assert 100 * len(x & y) >= 75 * len(x | y)
+        parent[root(r.a)] = root(r.b)
+    shingles = [_set(t) for t in texts]
+    for i, x in enumerate(shingles):
+        for j in range(i):
+            both = len(x & shingles[j])
+            if both and 100 * both >= 75 * (len(x) + len(shingles[j]) - both):
+                assert root(i) == root(j), (texts[i], texts[j])
