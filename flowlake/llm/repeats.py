@@ -280,8 +280,8 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", le
             out.append((joined, b"".join(value[edges[i]:edges[i + 1]] for i in range(0, len(edges), 2))))
         return pd.DataFrame(out, columns=["spans", "kept"])
 
-    return (rows.join(spans, "row", "left")
-            .select("doc", cut("text", F.col("found.start"), F.col("found.stop")).alias("cut"))
+    return (rows.select("row", "doc").join(spans, "row", "left")
+            .select("doc", cut(F.coalesce(F.col("doc").getField(text), F.lit("")), F.col("found.start"), F.col("found.stop")).alias("cut"))
             .select("doc", "cut.spans", "cut.kept"))
 
 

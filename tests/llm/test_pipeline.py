@@ -24,11 +24,11 @@ def test_stages_take_effect(spark, scratch):
     labels = spark.createDataFrame([(i, 1, int(i < 40)) for i in range(300)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{scratch}/labels.parquet")
     out = corpus_pipeline.run(spark, scratch)
-    assert out.columns == [*docs.columns, "ids"]
+    assert out.columns == [*docs.columns, "ids", "exact"]
     rows = {r.doc_id: r for r in byte_pairs.decode_ids(out, byte_pairs.read_ranks()).collect()}
     assert not set(range(40)) & set(rows) and 60 not in rows and len(rows) > 100
     for i, r in rows.items():
-        assert bytes(r.decoded).decode() == (r.text or "")
+        assert r.exact and bytes(r.decoded).decode() == (r.text or "")
         assert r.text == (texts[i] if i not in (70, 80) else texts[i][:-len(passage)].rstrip()) or i in (70, 80)
         assert passage not in (r.text or "")
 
@@ -41,3 +41,9 @@ def test_repeated_rows_stay_once_and_whole(spark, scratch):
     left = corpus_pipeline.cut_repeated_passages(spark, once, scratch)
     found = sorted((r.doc_id or 0, r.text.removesuffix(" more")) for r in left.collect())
     assert found == sorted([(1, texts[0]), (0, texts[1]), (1, texts[2])])
+
+
+def test_tokens_replace_columns_of_their_names(spark, scratch):
+    docs = spark.createDataFrame([("a b", "mine", 1), (None, "mine", 2)], "text string, IDS string, n int")
+    out = corpus_pipeline.encode_tokens(spark, docs, scratch)
+    assert out.columns == ["text", "n", "ids", "exact"] and all(r.exact for r in out.collect())
