@@ -7,11 +7,15 @@ return the columns of ``documents``; the last adds token ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlake.llm import byte_pairs, mixing, near_texts, repeats, toxicity
 from flowlake.session import new_run_dir
 from flowlake.sources.files import read_table
 
+#: Passages of this many bytes, some 40 words, are cut where they occur again.
+PASSAGE_BYTES = 240
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a classifier, trained on the labelled ones, finds toxic."""
@@ -26,7 +30,7 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur in several places."""
-    return repeats.drop_repeats(docs)
+    return repeats.drop_repeats(docs, length=PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +39,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``ids``, the packed token ids of each text."""
-    return byte_pairs.encode_documents(docs, byte_pairs.read_ranks()).select("doc.*", "ids")
+    """Add ``ids``, the packed token ids of each text, and ``exact``, whether they decode to its very bytes.
+
+    Columns of these names in ``docs`` are replaced.
+    """
+    ranks = byte_pairs.read_ranks()
+    encoded = byte_pairs.encode_documents(docs.drop("ids", "exact"), ranks)
+    text = F.coalesce("doc.text", F.lit("")).cast("binary")
+    return byte_pairs.decode_ids(encoded, ranks).select("doc.*", "ids", (F.col("decoded") == text).alias("exact"))
 
 
 STAGES = [
