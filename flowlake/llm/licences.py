@@ -1,13 +1,19 @@
 """Find licence notices in documents, paragraph by paragraph.
 
-A logistic regression over word n-grams, trained on known notices, names the
-licence family of a paragraph, or none where it is not sure enough.  A comparison
-with the family's notices then confirms the finding.  Training and scoring are
-DataFrame operations throughout.
+A logistic regression over pairs of words, trained on the names and notices of
+licences, names the family of a paragraph, or none where it is not sure enough.
+A comparison with the closest known wordings of all families then confirms the
+finding.  Training and scoring are DataFrame operations throughout.
+
+Every paragraph of every text is judged.  Most hold nothing that speaks for a
+licence: an upper bound, added up from one number per pair of words, rules them
+out where they are read, so that only the few others are shuffled and classified.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,44 +21,89 @@ from flowlake.llm.frames import checkpointed, packed
 from flowlake.sources.files import read_table
 
 UNKNOWN = "unknown"
-#: Notices of each family, and phrases about licences that name none.
+#: What each family's licences are called.
+NAMES = {
+    "agpl": ("GNU Affero General Public License", "Affero GPL", "GNU AGPL", "AGPL", "AGPLv3"),
+    "apache": ("Apache License", "Apache Software License", "Apache"),
+    "bsd": ("BSD License", "BSD 3-Clause License", "BSD 2-Clause", "BSD"),
+    "cc-by": ("Creative Commons Attribution", "CC BY", "Creative Commons Attribution International License"),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial", "CC BY-NC", "Creative Commons Attribution Non-Commercial"),
+    "cc-by-nc-nd": ("Creative Commons Attribution-NonCommercial-NoDerivatives", "CC BY-NC-ND"),
+    "cc-by-nc-sa": ("Creative Commons Attribution-NonCommercial-ShareAlike", "CC BY-NC-SA"),
+    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives", "CC BY-ND"),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike", "CC BY-SA", "Creative Commons Attribution Share Alike"),
+    "cc0": ("Creative Commons Zero", "CC0", "CC0 Public Domain Dedication"),
+    "gpl": ("GNU General Public License", "GNU GPL", "GPL", "GPLv2"),
+    "isc": ("ISC License", "ISC"),
+    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL", "LGPLv3"),
+    "mit": ("MIT License", "MIT", "Expat License"),
+    "mpl": ("Mozilla Public License", "MPL"),
+    UNKNOWN: ("publisher", "license of its own", "another license", "driving license", "company license", "general public"),
+}
+#: Sentences in which a licence is named; a number stands for any version.
+FRAMES = ("{}", "{} 1", "License: {}", "{} v1", "{}, version 1", "Licensed under the {} 1", "Released under the {}",
+          "distributed under the terms of the {}, version 1", "available under a {} license")
+#: Openings of full notices that may not give the name, and phrases about rights that name no licence.
 NOTICES = {
-    "apache": ("Licensed under the Apache License, Version 2.0", "Apache License 2.0",
-               "you may not use this file except in compliance with the Apache License"),
-    "bsd": ("Released under the BSD 3-Clause License", "Licensed under the BSD License",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    "cc-by": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    "cc-by-nc": ("Licensed under CC BY-NC 4.0",
-                 "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "gpl": ("This work is licensed under the GNU General Public License, version 3", "Released under the GPL license",
-            "redistribute it and/or modify it under the terms of the GNU General Public License"),
-    "mit": ("Released under the MIT License", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "mpl": ("subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License"),
-    UNKNOWN: ("Copyright by the authors, all rights reserved", "Licensed under the terms of the publisher",
-              "a driving license, version 1 or 2", "This work is released under another license",
-              "Permission is required for any use of this work", "General license for the public",
-              "Redistribution of this text is not permitted", "Released under a license of its own, version 3.0"),
+    "apache": ("you may not use this file except in compliance with the Apache License",),
+    "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met",),
+    "cc0": ("has waived all copyright and related or neighboring rights to this work",),
+    "gpl": ("redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+            "Software Foundation",),
+    "agpl": ("redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+             "Free Software Foundation",),
+    "lgpl": ("redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
+             "Free Software Foundation",),
+    "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted",),
+    "mit": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files, to deal in the Software without restriction",),
+    "mpl": ("subject to the terms of the Mozilla Public License",),
+    UNKNOWN: ("Copyright by the authors, all rights reserved", "Permission is required for any use of this work",
+              "Redistribution of this text is not permitted", "free software for the general public"),
 }
-#: Only paragraphs with one of these are classified; no notice does without.
+#: Phrases that name no family and are not trained on; they set how sure a finding has to be.
+CALIBRATION = ("Released under the terms of the author", "Licensed under a contract, version 2.0", "Creative work in common use",
+               "Permission to copy this page is not granted", "This software is distributed by the public library",
+               "a license for commercial use, version 4.0", "modify the source and use it under your own license")
+#: A paragraph that names no family is reported as unknown if it has one of these words.
 CUES = r"(?i)licen[sc]e|copyright|redistribut|permission"
-STEPS, RATE = 12, 0.5
-#: Share of the shorter text's word pairs that a paragraph and a notice must share.
-CONFIRMED = 0.5
+#: A paragraph ends at an empty line, or at a line's end that is also a sentence's.
+BREAK = r"(?<=[.!?])\s*\n|\n\s*\n"
+#: Words that are skipped, so that pairs join the words that matter.
+_FILLERS = ("the", "of", "a", "an", "to", "in", "and", "or", "is", "are", "for", "this", "that", "it", "be", "with", "as")
+STEPS, RATE = 15, 1.0
+#: Share of a known wording's pairs that a paragraph must have.
+CONFIRMED = 0.75
+#: Bounds kept for the first look; pairs that fall together share the higher one.
+SLOTS = 1 << 14
 
 
 def _terms(text: Column) -> Column:
-    """Distinct words and pairs of neighbouring words, in lower case; every number counts as 0."""
+    """Hashes of pairs of neighbouring words, in lower case; every number counts as 0."""
     words = F.regexp_extract_all(F.regexp_replace(F.lower(text), r"\d+(\.\d+)*", "0"), F.lit(r"[\p{L}0]+"), F.lit(0))
-    words = F.concat(F.array(F.lit("^")), words)
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.concat(words, F.slice(pairs, 1, F.size(words) - 1)))
+    words = F.filter(words, lambda w: ~w.isin(*_FILLERS))
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.hash(a, b))
+
+
+def _listed(phrases: dict[str, tuple[str, ...]]) -> Column:
+    return F.inline(F.array(*[F.struct(F.lit(family).alias("family"), F.lit(phrase).alias("notice"))
+                              for family, all_ in phrases.items() for phrase in all_]))
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """``family``, ``notice`` and its ``terms``."""
-    rows = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(n).alias("notice")) for f, all_ in NOTICES.items() for n in all_])
-    return spark.range(1).select(F.inline(rows)).withColumn("terms", _terms(F.col("notice")))
+    """``family`` and ``notice``: every name in every frame, and the openings of full notices."""
+    frames = F.explode(F.array(*[F.lit(f) for f in FRAMES])).alias("frame")
+    named = spark.range(1).select(_listed(NAMES)).select("family", "notice", frames)
+    return (named.select("family", F.replace("frame", F.lit("{}"), "notice").alias("notice"))
+            .union(spark.range(1).select(_listed(NOTICES))))
+
+
+def _exploded(texts: DataFrame) -> DataFrame:
+    """``notice`` and ``term``, once for each distinct term of the text and for 0, which every text has."""
+    return texts.select("notice", F.explode(F.array_distinct(F.concat(F.array(F.lit(0)), _terms(F.col("notice"))))).alias("term"))
 
 
 def _probabilities(terms: DataFrame, weights: DataFrame) -> DataFrame:
@@ -65,60 +116,75 @@ def _probabilities(terms: DataFrame, weights: DataFrame) -> DataFrame:
 def train(spark: SparkSession) -> DataFrame:
     """``term``, ``family``, ``weight``: softmax regression on the notices, by gradient steps.
 
-    The table has one row per term of a notice and family, so it is small
-    whatever is scanned.
+    A term's step is divided by the root of how many notices have it.  The table
+    has one row per term of a notice and family, so it is small whatever is scanned.
     """
-    known = notices(spark)
-    terms = checkpointed(known.select("notice", F.explode("terms").alias("term")))
-    families = known.select("family").distinct()
+    known = checkpointed(notices(spark))
+    terms = checkpointed(_exploded(known).coalesce(1))
+    common = terms.groupBy("term").agg(F.sqrt(F.count("*")).alias("root"))
     truth = known.select("notice", F.col("family").alias("true_family"))
-    weights = checkpointed(terms.select("term").distinct().crossJoin(families).withColumn("weight", F.lit(0.0)))
+    weights = checkpointed(common.select("term", "root", F.explode(F.array(*[F.lit(f) for f in NAMES])).alias("family"),
+                                         F.lit(0.0).alias("weight")).coalesce(1))
     for _ in range(STEPS):
         error = (_probabilities(terms, weights).join(truth, "notice")
                  .select("notice", "family", (F.col("p") - (F.col("family") == F.col("true_family")).cast("int")).alias("error")))
         slope = terms.join(error, "notice").groupBy("term", "family").agg(F.sum("error").alias("slope"))
         weights = checkpointed(weights.join(slope, ["term", "family"]).select(
-            "term", "family", (F.col("weight") - RATE * F.col("slope")).alias("weight")))
-    return weights
+            "term", "root", "family", (F.col("weight") - RATE * F.col("slope") / F.col("root")).alias("weight")).coalesce(1))
+    return weights.select("term", "family", "weight")
+
+
+def _lead(weights: DataFrame) -> Callable[[Column], Column]:
+    """Function of a text's terms: the most by which any family can lead "unknown" there, or more."""
+    unknown = F.max(F.when(F.col("family") == UNKNOWN, F.col("weight")))
+    best = F.max(F.when(F.col("family") != UNKNOWN, F.col("weight")))
+    leads = weights.groupBy("term").agg((best - unknown).alias("lead"))
+    start = leads.where("term = 0").first()["lead"]
+    slots = leads.where("term != 0").groupBy(F.pmod("term", F.lit(SLOTS)).alias("slot")).agg(F.max("lead").alias("lead"))
+    held = {r["slot"]: r["lead"] for r in slots.where("lead > 0").collect()}
+    bounds = F.split(F.lit(",".join(f"{held[i]:.4f}1" if i in held else "0" for i in range(SLOTS))), ",").cast("array<double>")
+    return lambda terms: F.aggregate(terms, F.lit(start), lambda sum_, t: sum_ + F.get(bounds, F.pmod(t, F.lit(SLOTS))))
+
+
+def _confirmed(terms: DataFrame, known: DataFrame) -> DataFrame:
+    """``notice`` and ``closest``: the family of the known wording that the text holds most fully, the longest of these."""
+    wordings = _exploded(known.where(F.col("family") != UNKNOWN)).where("term != 0").join(
+        known.withColumnRenamed("notice", "wording"), F.col("notice") == F.col("wording")).select("wording", "family", "term")
+    sizes = wordings.groupBy("wording").agg(F.count("*").alias("size"))
+    shared = (terms.join(F.broadcast(wordings), "term").groupBy("notice", "wording", "family").agg(F.count("*").alias("n"))
+              .join(F.broadcast(sizes), "wording").where(F.col("n") >= CONFIRMED * F.col("size")))
+    return shared.groupBy("notice").agg(F.max(F.struct("n", F.col("n") / F.col("size"), "family"))["family"].alias("closest"))
 
 
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc`` (the input row as a struct), ``paragraph`` (from 0), ``licence``, ``probability`` and ``confirmed``.
 
-    One row for each paragraph that speaks of a licence or of rights; documents
-    without one, NULL or empty ones included, have no rows.  ``licence`` is
-    "unknown" where no family is likelier than any family was for the training
-    phrases that name none (a half at least).  Equal paragraphs are classified once.
+    One row for each paragraph that names a licence, or that speaks of licences
+    or rights; documents without one, NULL or empty ones included, have no rows,
+    and repeated documents have theirs each.  ``licence`` is the likeliest
+    family, or "unknown" where no family is likelier than any was for phrases
+    that name none (a half at least).  ``confirmed`` tells whether the closest
+    known wording is one of that family.  Equal paragraphs are classified once.
     """
     spark = docs.sparkSession
-    weights = train(spark)
-    known = notices(spark)
-    sure = (_probabilities(known.select("notice", F.explode("terms").alias("term")), weights)
-            .join(known.where(F.col("family") == UNKNOWN).select("notice"), "notice")
-            .where(F.col("family") != UNKNOWN).agg(F.greatest(F.lit(0.5), F.max("p")).alias("sure")))
-    found = (packed(docs, text=F.col(text)).where(F.col("text").rlike(CUES))
-             .select("doc", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
-             .where(F.col("notice").rlike(CUES)))
-    distinct = checkpointed(found.select("notice").distinct())
-    best = (_probabilities(distinct.select("notice", F.explode(_terms(F.col("notice"))).alias("term")), weights)
-            .groupBy("notice").agg(F.max(F.struct("p", "family")).alias("best")).crossJoin(F.broadcast(sure))
+    weights, known = train(spark), notices(spark)
+    phrases = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in CALIBRATION])).alias("notice"))
+    unsure = _probabilities(_exploded(phrases), weights).where(F.col("family") != UNKNOWN).agg(F.max("p")).first()[0]
+    sure = max(0.5, unsure)
+    lead = _lead(weights)
+    found = (packed(docs, text=F.col(text)).select("doc", F.posexplode(F.split("text", BREAK)).alias("paragraph", "notice"))
+             .where(F.col("notice").rlike(CUES) | (lead(_terms(F.col("notice"))) > 0)))
+    terms = checkpointed(_exploded(found.select("notice").distinct()))
+    best = (_probabilities(terms, weights).groupBy("notice").agg(F.max(F.struct("p", "family")).alias("best"))
             .select("notice", F.col("best.p").alias("probability"),
-                    F.when(F.col("best.p") > F.col("sure"), F.col("best.family")).otherwise(UNKNOWN).alias("licence")))
-    pairs = lambda terms: F.filter(terms, lambda t: t.contains(" ") & ~t.startswith("^"))
-    examples = known.where(F.col("family") != UNKNOWN).groupBy(F.col("family").alias("licence")).agg(
-        F.collect_list(pairs(F.col("terms"))).alias("examples"))
-    own = pairs(_terms(F.col("notice")))
-    alike = F.exists("examples", lambda e: F.size(F.array_intersect(e, F.col("own")))
-                     >= CONFIRMED * F.greatest(F.lit(1), F.least(F.size(e), F.size(F.col("own")))))
-    judged = best.withColumn("own", own).join(F.broadcast(examples), "licence", "left").select(
-        "notice", "licence", "probability", F.coalesce(alike, F.lit(False)).alias("confirmed"))
-    return (found.join(judged, "notice", "left")
-            .select("doc", "paragraph", F.coalesce("licence", F.lit(UNKNOWN)).alias("licence"),
-                    F.coalesce("probability", F.lit(0.0)).alias("probability"),
-                    F.coalesce("confirmed", F.lit(False)).alias("confirmed")))
+                    F.when(F.col("best.p") > sure, F.col("best.family")).otherwise(UNKNOWN).alias("licence")))
+    judged = best.join(_confirmed(terms, known), "notice", "left").select(
+        "notice", "licence", "probability", F.coalesce(F.col("closest") == F.col("licence"), F.lit(False)).alias("confirmed"))
+    return (found.join(judged, "notice").where((F.col("licence") != UNKNOWN) | F.col("notice").rlike(CUES))
+            .select("doc", "paragraph", "licence", "probability", "confirmed"))
 
 
 def run_licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every paragraph of the documents that speaks of a licence, with the family it names."""
+    """Every paragraph of the documents that names a licence or speaks of one, with the family it names."""
     found = scan_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc.doc_id", "paragraph", "licence", "probability", "confirmed")
