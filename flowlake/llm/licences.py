@@ -67,7 +67,7 @@ NOTICES = {
 CALIBRATION = ("Released under the terms of the author", "Licensed under a contract, version 2.0", "Creative work in common use",
                "Permission to copy this page is not granted", "This software is distributed by the public library",
                "a license for commercial use, version 4.0", "modify the source and use it under your own license")
-#: A paragraph that names no family is reported as unknown if it has one of these words.
+#: A finding that is not confirmed is only reported for a paragraph with one of these words.
 CUES = r"(?i)licen[sc]e|copyright|redistribut|permission"
 #: A paragraph ends at an empty line, or at a line's end that is also a sentence's.
 BREAK = r"(?<=[.!?])\s*\n|\n\s*\n"
@@ -159,8 +159,8 @@ def _confirmed(terms: DataFrame, known: DataFrame) -> DataFrame:
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc`` (the input row as a struct), ``paragraph`` (from 0), ``licence``, ``probability`` and ``confirmed``.
 
-    One row for each paragraph that names a licence, or that speaks of licences
-    or rights; documents without one, NULL or empty ones included, have no rows,
+    One row for each paragraph that speaks of licences or rights, or that is
+    confirmed to name a licence without such a word; documents without one, NULL or empty ones included, have no rows,
     and repeated documents have theirs each.  ``licence`` is the likeliest
     family, or "unknown" where no family is likelier than any was for phrases
     that name none (a half at least).  ``confirmed`` tells whether the closest
@@ -180,7 +180,7 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
                     F.when(F.col("best.p") > sure, F.col("best.family")).otherwise(UNKNOWN).alias("licence")))
     judged = best.join(_confirmed(terms, known), "notice", "left").select(
         "notice", "licence", "probability", F.coalesce(F.col("closest") == F.col("licence"), F.lit(False)).alias("confirmed"))
-    return (found.join(judged, "notice").where((F.col("licence") != UNKNOWN) | F.col("notice").rlike(CUES))
+    return (found.join(judged, "notice").where(F.col("confirmed") | F.col("notice").rlike(CUES))
             .select("doc", "paragraph", "licence", "probability", "confirmed"))
 
 

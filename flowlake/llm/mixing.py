@@ -3,7 +3,7 @@
 Each source gets a target number of words.  Its documents are then emitted
 ``floor(rate)`` times, where ``rate`` is target over present words, and once
 more with a probability equal to the fraction that is left.  The draw comes
-from a hash of the document's id, so a rerun takes the same copies.
+from a hash of the document's id and text, so a rerun takes the same copies.
 """
 
 from __future__ import annotations
@@ -70,14 +70,14 @@ def mixing_plan(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_repeats:
     Returns ``doc`` (the input row as a struct), ``size`` (its words),
     ``source_size`` and ``target`` of its source, and ``copies``.  Documents
     without words count as size 0 and follow the rate of their source; a
-    source without any words has rate 0.  Rows that share a key share a draw.
+    source without any words has rate 0.  Rows that share both key and text share a draw.
     """
-    sized = packed(docs, source=F.col(source), key=F.col(key), size=word_count(F.col(text)))
+    sized = packed(docs, source=F.col(source), key=F.col(key), digest=F.xxhash64(text), size=word_count(F.col(text)))
     targets = broadcast_measured(
         checkpointed(source_targets(sized.select("source", "size"), weights, max_repeats)), ("source",))
     targets = targets.withColumnRenamed("source", "target_source")
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("key")), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("key"), F.col("digest")), F.lit(1 << 53)) / F.lit(float(1 << 53))
     copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
     return (sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
             .select("doc", "size", "source_size", "target", copies.alias("copies")))

@@ -36,7 +36,7 @@ def test_families_are_named(spark):
 
 
 def test_prose_has_no_rows(spark):
-    lines = ["The general met the public in the library.", "This software is free for common use.", "She drove 2.0 miles by car."]
+    lines = ["The general met the public in the library.", "This software is free for common use.", "She drove 2.0 miles by car.", "Made by ND and by 3 others."]
     docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
     assert licences.scan_licences(docs).collect() == []
 

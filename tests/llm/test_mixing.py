@@ -63,6 +63,14 @@ def test_mix_repeats_whole_rows_and_reruns_agree(spark):
     assert len(first) == sum(copies.values())
 
 
+def test_rows_without_ids_draw_apart(spark):
+    rows = [(None, "a" if i % 4 else "b", f"text {i} " * 10, "", i) for i in range(2000)]
+    plan = mixing.mixing_plan(spark.createDataFrame(rows, SCHEMA)).collect()
+    for source in "ab":
+        own = [r for r in plan if r.doc.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 0.1 * own[0].target
+
+
 def test_no_documents_and_no_words(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     blank = spark.createDataFrame([(1, "a", "", "", 0), (2, None, None, "", 0)], SCHEMA)
