@@ -1,8 +1,11 @@
 """Remove long passages that occur more than once, by a distributed merge sort of suffixes.
 
 Every passage of ``length`` bytes has one anchor: the place in it whose next few
-bytes have the smallest hash.  Equal passages have equal anchors, so only
-suffixes at anchors that occur again are sorted, a small part of all.  Each task
+bytes have the smallest hash.  Half of the passage's other bytes or more lie on
+one side of that place, so the anchor is told apart by as many bytes of that side
+too.  Equal passages have equal anchors, so only suffixes at anchors that occur
+again are sorted, a small part of all, and a common line in new surroundings is
+not among them.  Each task
 sorts its suffixes and sends them as front-coded runs, in which an entry stores
 only what differs from the one before.  The runs are merged by a tournament that
 knows how much each entry shares with the last one out, and never compares those
@@ -65,7 +68,11 @@ class Windows:
 
 
 def anchors(text: bytes, windows: Windows, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Hash and place of each anchor, and the first and last start of the passages that have it."""
+    """Hash and place of each anchor, and the first and last start of the passages that have it.
+
+    Passages with the longer part before a place and those with the longer part
+    after it have different anchors there.
+    """
     seeds = windows.hashes(text, SEED)
     wide = length - SEED + 1
     if len(seeds) < wide:
@@ -77,9 +84,16 @@ def anchors(text: bytes, windows: Windows, length: int = LENGTH) -> tuple[np.nda
         step *= 2
     if wide > step:
         low = np.minimum(low[:len(low) - (wide - step)], low[wide - step:])
-    at = (low & _POSITION).astype(np.int64)
+    at = np.arange(len(low))
+    at += ((low & _POSITION).astype(np.int64) - at) & int(_POSITION)  # the position's low bits, at or after the start
     first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return seeds[at[first]].view(np.int64), at[first], first, np.append(first[1:], len(at)) - 1
+    at, last, half = at[first], np.append(first[1:], len(at)) - 1, (length - SEED) // 2
+    around = windows.hashes(text, SEED + half)
+    before, after = first <= at - half, last > at - half
+    return (np.concatenate((around[at[before] - half], ~around[at[after]])).view(np.int64),
+            np.concatenate((at[before], at[after])),
+            np.concatenate((first[before], np.maximum(first[after], at[after] - half + 1))),
+            np.concatenate((np.minimum(last[before], at[before] - half), last[after])))
 
 
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:

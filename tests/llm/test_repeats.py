@@ -32,26 +32,35 @@ def _texts():
     return texts + texts[20:30] + [texts[40]] * 20
 
 
-@pytest.mark.parametrize("run_bytes", [2000, repeats.RUN_BYTES])
-def test_spans_equal_every_window(spark, monkeypatch, run_bytes):
+@pytest.mark.parametrize("run_bytes, length", [(2000, 400), (repeats.RUN_BYTES, 400), (repeats.RUN_BYTES, 241)])
+def test_spans_equal_every_window(spark, monkeypatch, run_bytes, length):
     monkeypatch.setattr(repeats, "RUN_BYTES", run_bytes)
     monkeypatch.setattr(repeats, "SUFFIXES_PER_TASK", 100)
     texts = _texts()
     data = [(t or "").encode() for t in texts]
-    seen = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
+    seen = Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)],
                                  "doc_id long, text string, row string, start int").repartition(4)
-    got = {r.doc_id: r for r in repeats.without_repeats(docs).select("doc.doc_id", "spans", "kept").collect()}
+    got = {r.doc_id: r for r in repeats.without_repeats(docs, length=length).select("doc.doc_id", "spans", "kept").collect()}
     assert len(got) == len(texts)
     for i, d in enumerate(data):
         gone = bytearray(len(d))
-        for k in range(len(d) - 399):
-            if seen[d[k:k + 400]] > 1:
-                gone[k:k + 400] = b"\1" * 400
+        for k in range(len(d) - length + 1):
+            if seen[d[k:k + length]] > 1:
+                gone[k:k + length] = b"\1" * length
         assert bytes(got[i].kept) == bytes(c for c, g in zip(d, gone) if not g), i
         assert len(got[i].spans) == sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone)), i
 
 
+def test_a_common_line_in_new_surroundings_is_no_anchor():
+    rng, seen = random.Random(2), Counter()
+    line = "".join(rng.choice("abcdef ") for _ in range(200))
+    for _ in range(300):
+        new = ["".join(rng.choice("abcdef ") for _ in range(500)) for _ in range(2)]
+        seen.update(repeats.anchors(line.join(new).encode(), repeats.Windows())[0].tolist())
+    assert max(seen.values()) == 1
+
+
 def test_texts_stay_readable_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "é" * 300 + "a"), (2, "é" * 300 + "b"), (3, None)], "doc_id long, text string")
     assert [tuple(r) for r in repeats.drop_repeats(docs).orderBy("doc_id").collect()] == [(1, "a"), (2, "b"), (3, None)]
