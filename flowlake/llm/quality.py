@@ -29,8 +29,8 @@ def _shape(word: str) -> str:
 def features() -> Features:
     """N-grams of words and of word shapes, by how often they occur.
 
-    Single words, shapes, pairs and triples of shapes, and repeats of a word
-    right away or again right after.  Values are logarithms of counts, scaled
+    Single words and pairs, shapes and their pairs and triples, and repeats of a
+    word right away or again right after.  Values are logarithms of counts, scaled
     to a length of one, so long and short texts weigh alike.
     """
     words = WordHashes(lambda w: xxhash.xxh64_intdigest(w.encode("utf-8", "replace")))
@@ -42,7 +42,7 @@ def features() -> Features:
         two = pair(s[:-1], s[1:], 3)
         again = h[:-1] == h[1:]
         thrice = again[:-1] & again[1:]
-        grams = np.concatenate([h, s, two, pair(two[:-1], s[2:], 4),
+        grams = np.concatenate([h, pair(h[:-1], h[1:], 5), s, two, pair(two[:-1], s[2:], 4),
                                 np.full(again.sum(), 11, np.uint64), np.full(thrice.sum(), 13, np.uint64)])
         slots, counts = np.unique(slots_of(grams, SETTINGS.slots), return_counts=True)
         values = np.log1p(counts)
