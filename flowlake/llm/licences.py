@@ -5,9 +5,9 @@ licences, names the family of a paragraph, or none where it is not sure enough.
 A comparison with the closest known wordings of all families then confirms the
 finding.  Training and scoring are DataFrame operations throughout.
 
-Every paragraph of every text is judged.  Most hold nothing that speaks for a
-licence: an upper bound, added up from one number per pair of words, rules them
-out where they are read, so that only the few others are shuffled and classified.
+Every paragraph of every text is looked at.  Most share no pair of words with any
+known wording and are ruled out where they are read, so that only the few others
+are shuffled and classified.
 """
 
 from __future__ import annotations
@@ -76,8 +76,6 @@ _FILLERS = ("the", "of", "a", "an", "to", "in", "and", "or", "is", "are", "for",
 STEPS, RATE = 15, 1.0
 #: Share of a known wording's pairs that a paragraph must have.
 CONFIRMED = 0.75
-#: Bounds kept for the first look; pairs that fall together share the higher one.
-SLOTS = 1 << 14
 
 
 def _terms(text: Column) -> Column:
@@ -134,16 +132,14 @@ def train(spark: SparkSession) -> DataFrame:
     return weights.select("term", "family", "weight")
 
 
-def _lead(weights: DataFrame) -> Callable[[Column], Column]:
-    """Function of a text's terms: the most by which any family can lead "unknown" there, or more."""
-    unknown = F.max(F.when(F.col("family") == UNKNOWN, F.col("weight")))
-    best = F.max(F.when(F.col("family") != UNKNOWN, F.col("weight")))
-    leads = weights.groupBy("term").agg((best - unknown).alias("lead"))
-    start = leads.where("term = 0").first()["lead"]
-    slots = leads.where("term != 0").groupBy(F.pmod("term", F.lit(SLOTS)).alias("slot")).agg(F.max("lead").alias("lead"))
-    held = {r["slot"]: r["lead"] for r in slots.where("lead > 0").collect()}
-    bounds = F.split(F.lit(",".join(f"{held[i]:.4f}1" if i in held else "0" for i in range(SLOTS))), ",").cast("array<double>")
-    return lambda terms: F.aggregate(terms, F.lit(start), lambda sum_, t: sum_ + F.get(bounds, F.pmod(t, F.lit(SLOTS))))
+def _worth_judging(known: DataFrame) -> Callable[[Column], Column]:
+    """Test of a paragraph: does it speak of licences, or share a pair of words with the wording of any family?
+
+    Others cannot be confirmed.  There are a few hundred pairs, whatever is scanned.
+    """
+    pairs = known.where(F.col("family") != UNKNOWN).select(F.explode(_terms(F.col("notice"))).alias("term")).distinct()
+    terms = [r["term"] for r in pairs.collect()]
+    return lambda notice: notice.rlike(CUES) | F.exists(_terms(notice), lambda t: t.isin(terms))
 
 
 def _confirmed(terms: DataFrame, known: DataFrame) -> DataFrame:
@@ -171,9 +167,11 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     phrases = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in CALIBRATION])).alias("notice"))
     unsure = _probabilities(_exploded(phrases), weights).where(F.col("family") != UNKNOWN).agg(F.max("p")).first()[0]
     sure = max(0.5, unsure)
-    lead = _lead(weights)
-    found = (packed(docs, text=F.col(text)).select("doc", F.posexplode(F.split("text", BREAK)).alias("paragraph", "notice"))
-             .where(F.col("notice").rlike(CUES) | (lead(_terms(F.col("notice"))) > 0)))
+    worth_judging = _worth_judging(known)
+    paragraphs = F.transform(F.split(F.col(text), BREAK), lambda p, i: F.struct(i.alias("paragraph"), p.alias("notice")))
+    found = packed(docs, found=F.filter(paragraphs, lambda p: worth_judging(p["notice"])))
+    # The outer form keeps Spark from testing the costly array for emptiness in a filter of its own.
+    found = checkpointed(found.select("doc", F.inline_outer("found")).where(F.col("notice").isNotNull()))
     terms = checkpointed(_exploded(found.select("notice").distinct()))
     best = (_probabilities(terms, weights).groupBy("notice").agg(F.max(F.struct("p", "family")).alias("best"))
             .select("notice", F.col("best.p").alias("probability"),
