@@ -2,16 +2,19 @@
 
 A text is split into words by a pattern.  The UTF-8 bytes of each distinct word
 are folded by ranked merges: of all neighbouring pieces whose concatenation has
-a rank, the lowest rank is joined first, until none is left.  Each task keeps
-the words it has folded, so a frequent word is folded once and then looked up.
-Decoding concatenates the bytes of each id.
+a rank, the lowest rank is joined first, until none is left.  The new words of a
+batch are folded side by side, so that texts with ever new words take little
+longer, and each task looks up what it has folded before.  Decoding concatenates
+the bytes of each id.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -29,8 +32,12 @@ from flowlake.sources.files import read_table
 SPACE = r"\t-\r \x85\xa0  -     　"
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+"
            r"|[" + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
-#: Folded words that a task keeps at most; beyond, it starts over with none.
-CACHED_WORDS = 200_000
+#: No word reaches across a blank before anything but white space, so a text can be cut there first.
+_BLANK = re.compile(" (?=[^" + SPACE + "])")
+#: Folded parts of texts that a task keeps at most; beyond, it starts over with none.
+CACHED_PARTS = 200_000
+#: Words that are folded side by side.
+WORDS_AT_ONCE = 1 << 14
 #: Bytes from which on a word is merged in passes over all its pairs.
 LONG_WORD = 256
 
@@ -85,6 +92,51 @@ def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in pieces]
 
 
+class Merges:
+    """The merges of a vocabulary as sorted arrays, to fold many words at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.size = max(ranks.values()) + 1
+        joined = [(ranks[word[:i]] * self.size + ranks[word[i:]], rank) for word, rank in ranks.items()
+                  for i in range(1, len(word)) if word[:i] in ranks and word[i:] in ranks]
+        table = np.array(sorted(joined) + [(np.iinfo(np.int64).max, _NO_RANK)], np.int64)
+        self.pairs, self.ranks = table[:, 0].copy(), table[:, 1].copy()
+        self.bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+
+    def _next(self, ids: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of each piece ``at`` joined to the piece after it in its word."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pair = ids[at] * self.size + ids[after]
+        found = np.searchsorted(self.pairs, pair)
+        return np.where((self.pairs[found] == pair) & (owner[at] == owner[after]) & (after > at), self.ranks[found], _NO_RANK)
+
+    def fold(self, words: Sequence[bytes]) -> list[bytes]:
+        """Packed ids of each word, as :func:`merge_word` finds them; every pass joins one pair in each word."""
+        ids = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        rank = self._next(ids, owner, np.arange(len(ids)))
+        whole = []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(ids)))
+            going = lowest != _NO_RANK
+            whole.append((owner[~going], ids[~going]))
+            ids, owner, rank, lowest = ids[going], owner[going], rank[going], lowest[going]
+            at = np.flatnonzero(rank == lowest)
+            at = at[np.diff(owner[at], prepend=-1) != 0]
+            ids[at] = rank[at]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            ids, owner, rank = ids[kept], owner[kept], rank[kept]
+            at -= np.arange(len(at))
+            for changed in (at, at[at > 0] - 1):
+                rank[changed] = self._next(ids, owner, changed)
+        owner, ids = (np.concatenate(parts) for parts in zip(*whole))
+        packed_ids = ids[np.argsort(owner, kind="stable")].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+        return [packed_ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class FoldedWords(dict):
     """Packed ids by word, folded when first asked for."""
 
@@ -97,6 +149,39 @@ class FoldedWords(dict):
         self[word] = ids
         return ids
 
+    def fold(self, words: set[str], merges: Merges) -> None:
+        """Fold ``words`` side by side, except those of the vocabulary and long ones."""
+        rest = {raw for raw in map(str.encode, words) if len(raw) <= LONG_WORD} - self.ranks.keys()
+        for some in batched(rest, WORDS_AT_ONCE):
+            self.update(zip(map(bytes.decode, some), merges.fold(some)))
+
+
+class Encoder:
+    """Packed ids of whole texts; remembers the parts between blanks that it has seen."""
+
+    def __init__(self, ranks: dict[bytes, int], merges: Merges):
+        self.ranks, self.merges = ranks, merges
+        self.split = regex.compile(PATTERN).findall
+        self.parts: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.parts) > CACHED_PARTS:
+            self.parts.clear()
+        cut = [_BLANK.split(text) for text in texts]
+        first = [self.split(parts.pop(0)) for parts in cut]  # no blank stands before it
+        new = list(set(chain.from_iterable(cut)) - self.parts.keys())
+        words = self.split("".join(f" {part}" for part in new))
+        ids = FoldedWords(self.ranks)
+        ids.fold(set(words).union(*first), self.merges)
+        if new:
+            found = list(map(ids.__getitem__, words))
+            last_words = np.searchsorted(np.cumsum([*map(len, words)]), np.cumsum([len(part) + 1 for part in new]))
+            ends = np.cumsum([*map(len, found)])[last_words].tolist()
+            joined = b"".join(found)
+            self.parts.update((part, joined[a:b]) for part, a, b in zip(new, [0, *ends], ends))
+        return [b"".join(chain(map(ids.__getitem__, words), map(self.parts.__getitem__, parts)))
+                for words, parts in zip(first, cut)]
+
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """``doc`` (the input row as a struct) and ``ids``, its whole text's token ids.
@@ -105,18 +190,14 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     value, the form in which training shards store them.  NULL and empty texts
     have no ids.  No special tokens: their spelling in a text is plain text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, Merges(ranks)))
     rows = packed(docs, text=F.col(text))
     schema = T.StructType([rows.schema["doc"], T.StructField("ids", T.BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, words = regex.compile(PATTERN).findall, FoldedWords(shared.value)
+        encoder = Encoder(*shared.value)
         for batch in batches:
-            ids = []
-            for value in batch.column("text"):
-                ids.append(b"".join(map(words.__getitem__, split(value.as_py() or ""))))
-                if len(words) > CACHED_WORDS:
-                    words.clear()
+            ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(ids, pa.binary())], ["doc", "ids"])
 
     return small_batches(rows).mapInArrow(encode, schema)

@@ -25,17 +25,18 @@ def features() -> Features:
     A word also counts by its first four and five letters, so that its
     inflected and compound forms share what is learned.
     """
-    def hashed(letters: int | None) -> WordHashes:
-        return WordHashes(lambda w: xxhash.xxh64_intdigest(
-            w.strip(_MARKS)[:letters].encode("utf-8", "replace"), seed=letters or 0))
+    def hashed(seed: int) -> WordHashes:
+        return WordHashes(lambda w: xxhash.xxh64_intdigest(w.encode("utf-8", "replace"), seed=seed))
 
-    words, four, five = hashed(None), hashed(4), hashed(5)
+    words, four, five = hashed(0), hashed(4), hashed(5)
 
     def of(text: str) -> tuple[np.ndarray, np.ndarray]:
-        split = text.lower().split()
+        split = [w.strip(_MARKS) for w in text.lower().split()]
         h = words.of(split)
-        grams = np.concatenate([h, four.of(split), five.of(split), pair(h[:-1], h[1:], 1), pair(h[:-2], h[2:], 2)])
-        slots = np.append(0, np.unique(slots_of(grams, SETTINGS.slots)))
+        stems = four.of([w[:4] for w in split]), five.of([w[:5] for w in split])
+        grams = np.concatenate([h, *stems, pair(h[:-1], h[1:], 1), pair(h[:-2], h[2:], 2)])
+        slots = np.sort(np.append(0, slots_of(grams, SETTINGS.slots)).astype(np.int32))  # 0 is below all others
+        slots = slots[np.diff(slots, prepend=-1) != 0]
         return slots, np.ones(len(slots))
 
     return of

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import sys
 
 import numpy as np
@@ -47,6 +48,21 @@ def test_every_character_splits_alike():
     assert not wrong, (len(wrong), wrong[:20])
 
 
+def test_new_words_fold_side_by_side():
+    """Made-up words, none seen before, need few passes in all and not some for each word."""
+    ranks, draw = byte_pairs.read_ranks(), random.Random(5)
+    known = tiktoken.Encoding("plain", pat_str=PLAIN, mergeable_ranks=ranks, special_tokens={})
+    texts = [draw.choice(" \n").join("".join(draw.choices("abcdeinorstéñ東'.,9 \t", k=draw.randint(1, 30))) for _ in range(40))
+             for _ in range(500)]
+    encoder, passes = byte_pairs.Encoder(ranks, byte_pairs.Merges(ranks)), []
+    look_up = encoder.merges._next
+    encoder.merges._next = lambda *pieces: passes.append(1) or look_up(*pieces)
+    for _ in range(2):
+        ids = encoder.encode(texts)
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [known.encode_ordinary(t) for t in texts]
+    assert len(passes) < 500
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_pairs.encode_documents(docs, byte_pairs.read_ranks()).count() == 0
