@@ -59,6 +59,8 @@ MEDALS = ("Gold", "Silver", "Bronze")
 FEATURE_AGE = 25
 # Rows per page of the result publisher.
 PAGE_SIZE = 100_000
+# Micro-batches in which a published topic is taken into the feature table, at most.
+FEATURE_BATCHES = 8
 # Topic of published results and topic of feature changes.
 RESULTS_TOPIC, FEATURES_TOPIC = "athlete_event_results", "athlete_features"
 
@@ -515,9 +517,14 @@ def run_athlete_feature_stream(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def update_features(spark: SparkSession, bio: DataFrame, out_dir: str, show: bool = True) -> DataFrame:
-    """Take the pages published since the last call into the feature table, and return it."""
-    q = start_feature_stream(spark, bio, f"{out_dir}/source", out_dir,
-                             feature_sinks(spark, out_dir, show=show), max_files_per_trigger=8)
+    """Take the pages published since the last call into the feature table, and return it.
+
+    Every micro-batch joins all biographies, so a long topic is read in larger
+    micro-batches and not in more than ``FEATURE_BATCHES`` of them.
+    """
+    files = len(ParquetTopics(spark, f"{out_dir}/source/topics").read([RESULTS_TOPIC]).inputFiles())
+    q = start_feature_stream(spark, bio, f"{out_dir}/source", out_dir, feature_sinks(spark, out_dir, show=show),
+                             max_files_per_trigger=max(8, -(-files // FEATURE_BATCHES)))
     run_to_completion([q])
     return read_features(spark, out_dir)
 

@@ -4,6 +4,7 @@ hand-built biographies with odd measures."""
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime
 
 import pytest
@@ -306,3 +307,12 @@ def test_pages_equal_those_after_each_cursor(spark, scratch):
         page, after = keyset_page(rows, "k", after, 100)
         assert sorted(map(tuple, page.collect())) == pages[n]
     assert keyset_page(rows, "k", after, 100)[1] is None and state.load() == (82, len(pages))
+
+
+def test_a_long_topic_is_read_in_few_micro_batches(spark, scratch):
+    results = spark.range(2000).selectExpr("id % 50 AS athlete_id", "'s' AS sport", "'e' AS event", "'Gold' AS medal", "'AAA' AS country_noc")
+    bio = spark.range(50).selectExpr("id AS athlete_id", "'F' AS sex", "'170' AS height", "'60' AS weight")
+    athletes.publish_results(results.repartition(100), athletes.ParquetTopics(spark, f"{scratch}/source/topics"), "page=1")
+    features = athletes.update_features(spark, bio, scratch, show=False)
+    assert [tuple(r) for r in features.groupBy("total_medals").count().collect()] == [(40, 50)]
+    assert sum(n.isdigit() for n in os.listdir(f"{scratch}/checkpoints/features/commits")) <= athletes.FEATURE_BATCHES
