@@ -10,6 +10,7 @@ import pytest
 
 from flowlake.functions.text import clean_text
 from flowlake.plans import lake
+from flowlake.sources import files
 from flowlake.sources.files import CSV_OPTIONS
 from tests.conftest import assert_same, norm_rows
 
@@ -245,3 +246,13 @@ def test_preview_rows_come_from_the_table(spark, scratch):
     assert len(got) == 20 and all(r in {(0, "r0"), (1, "r1"), (2, "r2")} for r in got)
     assert lake.preview_table(spark, path, 50).count() == 30
     assert lake.preview_table(spark, path, 0).count() == 0
+
+
+def test_large_csv_exports_are_cut_into_files(spark, scratch):
+    """Fields with line breaks keep a file in one task, so no file may grow with the table."""
+    rows = files.CSV_FILE_ROWS * 2 + 1
+    table = spark.range(rows, numPartitions=1).selectExpr("id", "concat('a\n', id) AS text")
+    files.csv_export(table, f"{scratch}/csv")
+    back = files.csv_scan_typed(spark, f"{scratch}/csv", table.schema)
+    assert len(back.inputFiles()) == 3
+    assert back.exceptAll(table).isEmpty() and back.count() == rows
