@@ -68,23 +68,19 @@ def decode_messages(messages: DataFrame, keep_payload: bool = False) -> DataFram
     fields NULL for bad messages.  A payload with text after its object is bad,
     and ``id`` counts only where the object has no ``sensor_id``.
     """
-    j = json_decode("payload", READING_FIELDS)
-    parsed = messages.select("msg_offset", *(["payload", "published_at"] if keep_payload else []),
-                             j.alias("j"), F.json_object_keys("payload").alias("names"),
-                             F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))).alias("values"))
-    named = F.array_contains("names", "sensor_id")
-    sid = F.when(F.col("values") == 1, F.when(named, F.col("j.sensor_id")).otherwise(F.col("j.id")))
+    kept = ["msg_offset", *(["payload", "published_at"] if keep_payload else [])]
+    parsed = messages.select("msg_offset", "payload", *(["published_at"] if keep_payload else []),
+                             json_decode("payload", READING_FIELDS).alias("j"))
+    values = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]")))
+    named = F.coalesce(F.array_contains(F.json_object_keys("payload"), "sensor_id"), F.lit(False))
+    sid = F.when(values == 1, F.coalesce(F.col("j.sensor_id"), F.when(~named, F.col("j.id"))))
     ts = F.try_to_timestamp(F.col("j.timestamp"), F.lit(EVENT_TIME_PATTERN))
-    ok = sid.isNotNull() & ts.isNotNull()
-    return parsed.select(
-        "msg_offset",
-        *(["payload", "published_at"] if keep_payload else []),
-        F.when(ok, F.lit("ok")).otherwise(F.lit("bad")).alias("status"),
-        F.when(ok, sid).alias("sensor_id"),
-        F.when(ok, ts).alias("event_time"),
-        F.when(ok, F.col("j.temperature")).alias("temperature"),
-        F.when(ok, F.col("j.humidity")).alias("humidity"),
-    )
+    # Filters on generated columns stay above the generator, so they do not parse the payload again.
+    fields = parsed.select(*kept, F.inline(F.array(F.struct(
+        sid.alias("sensor_id"), ts.alias("event_time"), "j.temperature", "j.humidity"))))
+    ok = F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()
+    return fields.select(*kept, F.when(ok, F.lit("ok")).otherwise(F.lit("bad")).alias("status"),
+                         *[F.when(ok, F.col(c)).alias(c) for c in ("sensor_id", "event_time", "temperature", "humidity")])
 
 
 def readings(messages: DataFrame) -> DataFrame:

@@ -39,6 +39,15 @@ def test_decode_and_quarantine(spark, scratch, folder):
     assert set(bad.columns) == {"msg_offset", "payload", "published_at"}
 
 
+def test_readings_parse_each_payload_once(spark, scratch):
+    """Made-up messages: only the first is a reading."""
+    spark.createDataFrame([(1, '{"sensor_id": 7, "timestamp": "2026-03-02T00:00:16"}'), (2, '{"sensor_id": null, "id": 7}')],
+                          "msg_offset long, payload string").write.parquet(f"{scratch}/messages")
+    reads = sensors.readings(spark.read.parquet(f"{scratch}/messages"))
+    assert [r.msg_offset for r in reads.collect()] == [1]
+    assert reads._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_reading_alerts_and_topics(spark, scratch, folder):
     d = tables_dir(folder)
