@@ -14,17 +14,18 @@ import base64
 import os
 import re
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlake.llm.frames import packed, small_batches
+from flowlake.llm.frames import packed, place_of, small_batches
 from flowlake.sources.files import read_table
 
 #: How the vocabulary splits texts.  White space is spelled out as Unicode's
@@ -36,6 +37,8 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p
 _BLANK = re.compile(" (?=[^" + SPACE + "])")
 #: Folded parts of texts that a task keeps at most; beyond, it starts over with none.
 CACHED_PARTS = 200_000
+#: Bytes of texts that are split at a time; a longer text is split alone.
+PORTION_BYTES = 1 << 19
 #: Words that are folded side by side.
 WORDS_AT_ONCE = 1 << 14
 #: Bytes from which on a word is merged in passes over all its pairs.
@@ -183,6 +186,13 @@ class Encoder:
                 for words, parts in zip(first, cut)]
 
 
+def portions(texts: pa.Array) -> Iterator[list[str]]:
+    """All texts in order, few enough at a time that their words take little memory; NULL counts as empty."""
+    portion = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // PORTION_BYTES
+    for first, end in pairwise([0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]):
+        yield [text or "" for text in texts[first:end].to_pylist()]
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """``doc`` (the input row as a struct) and ``ids``, its whole text's token ids.
 
@@ -191,14 +201,15 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     have no ids.  No special tokens: their spelling in a text is plain text.
     """
     shared = docs.sparkSession.sparkContext.broadcast((ranks, Merges(ranks)))
-    rows = packed(docs, text=F.col(text))
+    rows, place = packed(docs), place_of(text, docs)
     schema = T.StructType([rows.schema["doc"], T.StructField("ids", T.BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*shared.value)
         for batch in batches:
-            ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(ids, pa.binary())], ["doc", "ids"])
+            whole = batch.column("doc")
+            ids = list(chain.from_iterable(map(encoder.encode, portions(whole.field(place)))))
+            yield pa.RecordBatch.from_arrays([whole, pa.array(ids, pa.binary())], ["doc", "ids"])
 
     return small_batches(rows).mapInArrow(encode, schema)
 

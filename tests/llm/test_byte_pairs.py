@@ -6,6 +6,7 @@ import random
 import sys
 
 import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import functions as F
@@ -63,6 +64,16 @@ def test_new_words_fold_side_by_side():
     assert len(passes) < 500
 
 
+def test_few_texts_are_split_at_a_time():
+    """A batch of any size takes the memory of one portion, or of its longest text."""
+    most = byte_pairs.PORTION_BYTES
+    texts = [None, "", *["é" * 5000] * 200, "a" * (3 * most), None, "b", *["c" * 999] * 2000]
+    parts = list(byte_pairs.portions(pa.array(texts)))
+    assert [t for part in parts for t in part] == [t or "" for t in texts]
+    assert all(sum(len(t.encode()) for t in part[1:]) <= most for part in parts) and len(parts) < 12
+    assert list(byte_pairs.portions(pa.array([], pa.string()))) == [[]]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_pairs.encode_documents(docs, byte_pairs.read_ranks()).count() == 0
