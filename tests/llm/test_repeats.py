@@ -65,3 +65,16 @@ def test_texts_stay_readable_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "é" * 300 + "a"), (2, "é" * 300 + "b"), (3, None)], "doc_id long, text string")
     assert [tuple(r) for r in repeats.drop_repeats(docs).orderBy("doc_id").collect()] == [(1, "a"), (2, "b"), (3, None)]
     assert repeats.drop_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_once(spark):
+    """The search for repeats and the cutting read the same shuffled rows."""
+    docs = spark.createDataFrame([(i, f"{i} " * 200 + "again " * 90) for i in range(40)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = repeats.drop_repeats(docs)
+        assert len(cut.collect()) == 40
+        assert "ReusedExchange" in cut._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
