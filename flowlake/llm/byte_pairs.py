@@ -17,7 +17,6 @@ from collections.abc import Iterator, Sequence
 from itertools import batched, chain, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlake.llm.frames import packed, place_of, small_batches
+from flowlake.llm.frames import packed, small_batches
 from flowlake.sources.files import read_table
 
 #: How the vocabulary splits texts.  White space is spelled out as Unicode's
@@ -201,32 +200,36 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     have no ids.  No special tokens: their spelling in a text is plain text.
     """
     shared = docs.sparkSession.sparkContext.broadcast((ranks, Merges(ranks)))
-    rows, place = packed(docs), place_of(text, docs)
-    schema = T.StructType([rows.schema["doc"], T.StructField("ids", T.BinaryType())])
+    encoders: list[Encoder] = []  # each task fills its own copy
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
-        for batch in batches:
-            whole = batch.column("doc")
-            ids = list(chain.from_iterable(map(encoder.encode, portions(whole.field(place)))))
-            yield pa.RecordBatch.from_arrays([whole, pa.array(ids, pa.binary())], ["doc", "ids"])
+    @F.arrow_udf(T.BinaryType())
+    def encode(texts: pa.Array) -> pa.Array:
+        if not encoders:
+            encoders.append(Encoder(*shared.value))
+        return pa.array(chain.from_iterable(map(encoders[0].encode, portions(texts))), pa.binary())
 
-    return small_batches(rows).mapInArrow(encode, schema)
+    return packed(small_batches(docs), ids=encode(text))
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
-    """The input with ``decoded``, the concatenated bytes of its packed ids."""
+    """The input with ``decoded``, the concatenated bytes of its packed ids.
+
+    The ids are read once and handed on with their bytes.  So where they were
+    only just encoded, Spark runs both steps in one Python process per task.
+    """
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece
     shared = encoded.sparkSession.sparkContext.broadcast(pieces)
 
-    @F.pandas_udf(T.BinaryType())
-    def decode(values: pd.Series) -> pd.Series:
+    @F.arrow_udf("ids binary, decoded binary")
+    def decode(values: pa.Array) -> pa.Array:
         piece = shared.value.__getitem__
-        return values.map(lambda v: b"".join(map(piece, np.frombuffer(v, "<u4").tolist())))
+        decoded = [b"".join(map(piece, np.frombuffer(v.as_buffer(), "<u4").tolist())) for v in values]
+        return pa.StructArray.from_arrays([values, pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
-    return small_batches(encoded).withColumn("decoded", decode(ids))
+    both = small_batches(encoded).withColumn(ids, decode(ids))
+    return both.withColumns({"decoded": F.col(ids)["decoded"], ids: F.col(ids)["ids"]})
 
 
 def run_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,6 +74,15 @@ def test_few_texts_are_split_at_a_time():
     assert list(byte_pairs.portions(pa.array([], pa.string()))) == [[]]
 
 
+def test_encoding_and_decoding_share_a_process(spark):
+    """A task that does both holds one Python process, not one for each."""
+    ranks = byte_pairs.read_ranks()
+    docs = spark.createDataFrame([(1, "a b", "x")], "doc_id long, text string, lang string")
+    both = byte_pairs.decode_ids(byte_pairs.encode_documents(docs, ranks), ranks).select("doc.*", "ids", "decoded")
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EvalPython") + plan.count("MapIn") == 1, plan
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_pairs.encode_documents(docs, byte_pairs.read_ranks()).count() == 0

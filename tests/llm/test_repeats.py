@@ -78,3 +78,10 @@ def test_texts_are_shuffled_once(spark):
         assert "ReusedExchange" in cut._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_texts_are_cut_in_one_python_step(spark):
+    """Cutting and decoding a text take one Python process per task, not two."""
+    docs = spark.createDataFrame([(i, "again " * 90) for i in range(3)], "doc_id long, text string")
+    plan = repeats.drop_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1, plan
