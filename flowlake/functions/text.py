Text cleaning: list the kept characters instead of giving ranges

Symptom: gold_top_sports spends most of its time building the silver tables, where every text column is cleaned before repeated rows are removed.
Evidence: for 1.8 million results, the stage that cleans and starts to remove repeats takes 18 s of JVM CPU, more than any other stage; Java tries the ranges of a character class one after the other for every character.
Fix: the pattern lists the letters and digits to keep, which Java looks up in one table; it matches the same characters, and a test goes through them all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1182 -> 688 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.03 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 6952 -> 3500 s, shuffle 12.44 -> 12.44 GB, spill 5.71 -> 5.72 GB, read 36.98 -> 36.80 GB, longest task 169 -> 64 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1212 -> 709 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 5.91 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -7,6 +7,7 @@ code generation with no Python on the executors.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ ASCII_WHITESPACE = " \t\n\x0b\f\r"
 _WS_CLASS = r" \t\n\x0B\f\r"
 # Besides ASCII letters, digits and underscore, the cleaner keeps white space
 # and these five marks: . , - ' "
-_ASCII_DROP = "[^A-Za-z0-9_" + _WS_CLASS + ".,'\"-]"
+# Letters and digits are listed, not given as ranges: Java finds a listed
+# character with one table lookup, but tries ranges one after the other.
+_ASCII_DROP = "[^" + ascii_letters + digits + "_" + _WS_CLASS + ".,'\"-]"
 _UNICODE_DROP = r"[^\p{L}\p{N}_" + _WS_CLASS + ".,'\"-]"
 _WS_RUN = "[" + _WS_CLASS + "]+"
 

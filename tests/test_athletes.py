@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 from datetime import datetime
+from string import ascii_letters, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,15 @@ def test_clean_text_laws(spark):
     assert_same(athletes.clean_text(once), [tuple(r) for r in once.collect()])
 
 
+def test_clean_text_of_every_character(spark):
+    """Each character alone between letters, also beyond 16 bits; the class lists what it keeps, without slow ranges."""
+    codes = [*range(0xD800), *range(0x1F600, 0x1F610)]
+    once = athletes.clean_text(spark.createDataFrame([(c, f"x{chr(c)}y") for c in codes], "code long, name string"))
+    kept = {**{ord(c): c for c in ascii_letters + digits + "_.,-'\""}, **{ord(c): " " for c in " \t\n\x0b\f\r"}}
+    assert {r.code: r.name for r in once.collect()} == {c: f"x{kept.get(c, '')}y" for c in codes}
+    assert "A-Z" not in once._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_distinct_counts_approx_within_five_percent(spark, folder):
     d = tables_dir(folder)
