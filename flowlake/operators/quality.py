Row counts of a write: no separate test for an empty input

Symptom: lake_silver_attrition opens every file of every table it converts or cleans once more, only to see whether there are rows.
Evidence: over ten times the athlete tables, 8 of its 29 stages and 38 of its 123 tasks are emptiness tests, one task for each part of the landed and bronze files.
Fix: the counts come from the write itself; the input is tested only when no row was kept, where Spark may have left its count out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1112 -> 556 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.90 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6357 -> 3176 s, shuffle 8.35 -> 8.35 GB, spill 5.72 -> 5.72 GB, read 36.18 -> 36.00 GB, longest task 159 -> 67 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1137 -> 592 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.79 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -110,17 +110,17 @@ def write_with_attrition(source: DataFrame, step: Callable[[DataFrame], DataFram
     """Apply ``step`` to ``source``, write the result, and count both sides.
 
     The counts are gathered by ``observe`` during the single write job, so
-    the input is read once.  An empty table, for which nothing is observed,
-    counts 0 rows.
+    the input is read once.  Spark may leave out the count of an empty input,
+    so the input is tested for that, but only when no row was kept.  ``write``
+    stores the rows as they come, without another shuffle.
     """
-    if source.isEmpty():
-        write(step(source))
-        return Attrition(0, 0)
     before, after = Observation("rows_read"), Observation("rows_kept")
     counted_in = source.observe(before, F.count(F.lit(1)).alias("n"))
-    counted_out = step(counted_in).observe(after, F.count(F.lit(1)).alias("n"))
-    write(counted_out)
-    return Attrition(int(before.get["n"]), int(after.get["n"]))
+    write(step(counted_in).observe(after, F.count(F.lit(1)).alias("n")))
+    kept = int(after.get["n"])
+    if kept == 0 and source.isEmpty():
+        return Attrition(0, 0)
+    return Attrition(int(before.get["n"]), kept)
 
 
 def quarantine(rows: DataFrame, tests: dict[str, Column], columns: Sequence[str], path: str) -> tuple[int, dict[str, int]]:

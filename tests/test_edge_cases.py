@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.functions.text import number_text
@@ -43,3 +44,21 @@ def test_a_table_of_many_files_streams(spark, scratch):
 def test_attrition_of_an_empty_table(spark, scratch):
     counted = write_with_attrition(spark.range(0), lambda d: d.dropDuplicates(), lambda d: d.write.parquet(f"{scratch}/none"))
     assert (counted.rows_read, counted.rows_kept) == (0, 0)
+
+
+def test_attrition_of_an_empty_file_and_of_rows_that_all_fail(spark, scratch):
+    """Spark plans away what reads an empty input, and with it the count."""
+    spark.range(3).select(F.lit(None).cast("long").alias("v")).write.parquet(f"{scratch}/nulls")
+    spark.range(0).write.parquet(f"{scratch}/empty")
+    for name, step, read in (("empty", DataFrame.dropDuplicates, 0), ("nulls", DataFrame.dropna, 3)):
+        counted = write_with_attrition(spark.read.parquet(f"{scratch}/{name}"), step, lambda d, n=name: d.write.parquet(f"{scratch}/{n}-kept"))
+        assert (counted.rows_read, counted.rows_kept) == (read, 0)
+        assert spark.read.parquet(f"{scratch}/{name}-kept").isEmpty()
+
+
+def test_attrition_takes_one_job(spark, scratch):
+    spark.sparkContext.setJobGroup("attrition", "rows written and counted")
+    counted = write_with_attrition(spark.range(10), lambda d: d.where("id > 3"), lambda d: d.write.parquet(f"{scratch}/some"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (counted.rows_read, counted.rows_kept) == (10, 6)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("attrition")) < 2
